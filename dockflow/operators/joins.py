@@ -1,0 +1,29 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest row count a side may have to be broadcast.  Station lists and
+#: hourly weather stay far below it (a city network has thousands of
+#: stations; a year has 8,760 hours); anything larger is shuffled instead.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
+    when the answer is no.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it passes ``fits_broadcast``, else ``df`` as is.
+
+    Beyond the limit the join falls back to a shuffle join chosen by the
+    optimizer (and re-planned by adaptive execution).
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
