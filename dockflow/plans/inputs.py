@@ -76,11 +76,11 @@ WITH status AS (
          temps[array_index] AS temperature
   FROM weather_pos
 ), entries AS (
-  SELECT fetched_at, s.station_id, s.name AS station_name, s.lat AS latitude,
+  SELECT timezone('UTC', fetched_at) AS fetched_at, s.station_id, s.name AS station_name, s.lat AS latitude,
          s.lon AS longitude, s.capacity
   FROM (SELECT fetched_at, unnest(data.stations) AS s FROM station_lists)
 ), snapshot AS (
   SELECT station_id, station_name, latitude, longitude FROM entries
-  WHERE fetched_at = (SELECT max(fetched_at) FROM station_lists)
+  WHERE fetched_at = (SELECT timezone('UTC', max(fetched_at)) FROM station_lists)
 )
 """

@@ -76,3 +76,27 @@ def overwrite_dates(df: DataFrame, path: str, time_column: str = "hour") -> None
 def read_hourly_table(spark: SparkSession, path: str) -> DataFrame:
     """The hourly table written by ``write_hourly_table``, in its own columns."""
     return spark.read.parquet(path).select(*HOURLY_COLUMNS)
+
+
+def _glob_to_regex(pattern: str) -> str:
+    out = []
+    for ch in pattern:
+        if ch == "*":
+            out.append("[^/]*")
+        elif ch == "?":
+            out.append("[^/]")
+        else:
+            out.append("\\" + ch if not ch.isalnum() and ch != "_" else ch)
+    return "".join(out)
+
+
+def union_matching_tables(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Every Parquet table under ``root`` whose folder name matches the
+    wildcard ``pattern``, read as one table.
+
+    Columns are matched by name across tables (a column a table lacks is
+    null) and repeated rows are kept.  ``index_name`` names each row's table.
+    """
+    df = spark.read.option("mergeSchema", "true").parquet(f"{root.rstrip('/')}/{pattern}")
+    name = F.regexp_extract(F.col("_metadata.file_path"), f"/({_glob_to_regex(pattern)})/", 1)
+    return df.select(name.alias("index_name"), *df.columns)
