@@ -11,8 +11,11 @@ so the aggregate is computed eagerly (aggregation pushed below the joins):
 4. join 1 to 2 on hour, attach 3 by id, ``record_count = B * W * D``.
 
 The large status table is shuffled once, already reduced by map-side
-partial aggregation; the two small sides are broadcast behind a size check.
-No many-to-many product is ever materialized.
+partial aggregation.  The two other sides are small (one row per hour, one
+per listed station); adaptive execution measures them after their
+aggregation stages and broadcasts them when they are under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``, falling back to a
+shuffle join beyond it.  No many-to-many product is ever materialized.
 """
 
 from __future__ import annotations
@@ -20,8 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions import floor_to_hour
-from dockflow.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from dockflow.functions import floor_to_hour, parse_forecast_time
 from dockflow.operators.stations import station_dimension
 from dockflow.schemas import HOURLY_COLUMNS
 
@@ -52,17 +54,32 @@ def hourly_weather(weather: DataFrame) -> DataFrame:
     )
 
 
-def station_hourly(status: DataFrame, weather: DataFrame, snapshot: DataFrame,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The hourly table: per (station_id, station_name, hour) availability.
+def hourly_weather_from_polls(weather_polls: DataFrame) -> DataFrame:
+    """``hourly_weather`` computed straight from weather polls.
 
-    ``status`` and ``weather`` are the flat feed tables, ``snapshot`` the
-    station list applied to all history.  Hours lacking status or weather
-    vanish; an unlisted station keeps a null name and location ''.
+    Polls repeat the same forecast hours over and over, so rows are first
+    aggregated per raw time text (sum and count of temperatures, row count),
+    and only the few distinct texts are parsed and rolled up to the hour.
+    The result equals ``hourly_weather(flatten_weather(weather_polls))``.
     """
-    by_station_hour = status_station_hour(status)
-    by_hour = broadcast_if_small(hourly_weather(weather), broadcast_rows)
-    stations = broadcast_if_small(station_dimension(snapshot), broadcast_rows)
+    hourly = F.col("hourly")
+    pairs = (weather_polls
+             .where(hourly["time"].isNotNull() & hourly["temperature_2m"].isNotNull())
+             .select(F.inline(F.arrays_zip(hourly["time"].alias("time"),
+                                           hourly["temperature_2m"].alias("temperature")))))
+    by_text = pairs.groupBy("time").agg(
+        F.sum("temperature").alias("_sum"), F.count("temperature").alias("_n"),
+        F.count(F.lit(1)).alias("_rows"))
+    return (by_text
+            .withColumn("hour", floor_to_hour(parse_forecast_time("time")))
+            .where(F.col("hour").isNotNull())
+            .groupBy("hour")
+            .agg(F.try_divide(F.sum("_sum"), F.sum("_n")).alias("avg_temperature"),
+                 F.sum("_rows").alias("weather_rows")))
+
+
+def join_hourly(by_station_hour: DataFrame, by_hour: DataFrame, stations: DataFrame) -> DataFrame:
+    """Combine the three pre-aggregated sides into the hourly table."""
     return (
         by_station_hour
         .join(by_hour, "hour", "inner")
@@ -77,14 +94,31 @@ def station_hourly(status: DataFrame, weather: DataFrame, snapshot: DataFrame,
     )
 
 
-def status_with_stations(status: DataFrame, snapshot: DataFrame,
-                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def station_hourly(status: DataFrame, weather: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The hourly table: per (station_id, station_name, hour) availability.
+
+    ``status`` and ``weather`` are the flat feed tables, ``snapshot`` the
+    station list applied to all history.  Hours lacking status or weather
+    vanish; an unlisted station keeps a null name and location ''.
+    """
+    return join_hourly(status_station_hour(status), hourly_weather(weather),
+                       station_dimension(snapshot))
+
+
+def station_hourly_from_polls(status: DataFrame, weather_polls: DataFrame,
+                              snapshot: DataFrame) -> DataFrame:
+    """``station_hourly`` with the weather side taken straight from polls."""
+    return join_hourly(status_station_hour(status), hourly_weather_from_polls(weather_polls),
+                       station_dimension(snapshot))
+
+
+def status_with_stations(status: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Every status reading with the names and coordinates of its station.
 
     A station listed twice gives two rows per reading; an unlisted station
     gives one row with null attributes.
     """
-    stations = broadcast_if_small(snapshot.where(F.col("station_id").isNotNull()), broadcast_rows)
+    stations = snapshot.where(F.col("station_id").isNotNull())
     return status.join(stations, "station_id", "left").select(
         "snapshot_id", "entry", "station_id", "available_bikes", "timestamp",
         "station_name", "latitude", "longitude")

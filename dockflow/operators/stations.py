@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dockflow.functions import location_text
 from dockflow.operators.flatten import flatten_station_lists
-from dockflow.operators.joins import broadcast_if_small
 
 SNAPSHOT_COLUMNS = ["station_id", "station_name", "latitude", "longitude"]
 
@@ -46,7 +45,8 @@ def unlisted_reporting_stations(station_status: DataFrame, snapshot: DataFrame)
 
     Status rows are aggregated per station first (partial aggregation keeps
     the shuffle at one row per station and task, whatever the skew), then the
-    small per-station result is anti-joined with the listed ids.
+    small per-station result is anti-joined with the listed ids (broadcast
+    by adaptive execution when small).
     """
     per_station = (
         station_status
@@ -55,7 +55,7 @@ def unlisted_reporting_stations(station_status: DataFrame, snapshot: DataFrame)
              F.min("fetched_at").alias("first_fetched_at"),
              F.max("fetched_at").alias("last_fetched_at"))
     )
-    listed = broadcast_if_small(snapshot.select("station_id").where(F.col("station_id").isNotNull()).distinct())
+    listed = snapshot.select("station_id").where(F.col("station_id").isNotNull()).distinct()
     return per_station.join(listed, "station_id", "left_anti")
 
 
@@ -64,7 +64,7 @@ def listed_silent_stations(station_status: DataFrame, snapshot: DataFrame) -> Da
     reporting = station_status.select("station_id").distinct()
     return (
         snapshot
-        .join(broadcast_if_small(reporting), "station_id", "left_anti")
+        .join(reporting, "station_id", "left_anti")
         .select("station_id", "station_name")
         .distinct()
     )

@@ -13,24 +13,37 @@ from pyspark.sql import functions as F
 from dockflow.operators import ranking as R
 from dockflow.operators import serving as V
 from dockflow.operators.buckets import BucketRange, epoch_seconds, fill_empty_buckets
-from dockflow.operators.hourly import station_hourly
 from dockflow.plans.inputs import FLAT_FEEDS_SQL, Feeds
+from dockflow.session import scratch_path
+from dockflow.sources.tables import DATE_PARTITION, HOURLY_COLUMNS, read_hourly_table, write_hourly_table
 
 KEY = "station_keyword"
 VALUE = "avg_available_bikes"
 
 
 class Serving:
-    """The serving table of one network and the clock of its data."""
+    """The serving table of one network and the clock of its data.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    The hourly table is written once to the run folder (date-partitioned)
+    and every panel branch (ranking, cells, series, bounds) scans that
+    stored table instead of recomputing the aggregate from raw polls.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str | None = None):
         feeds = Feeds.read(spark, tables_dir)
-        hourly = station_hourly(feeds.status(), feeds.weather(), feeds.snapshot())
-        self.rows = V.conform_serving_table(hourly)
+        self.hourly_path = f"{out_dir or scratch_path(spark, 'serving')}/hourly"
+        write_hourly_table(feeds.hourly(), self.hourly_path)
+        self.spark = spark
+        self.rows = V.conform_serving_table(read_hourly_table(spark, self.hourly_path))
         self.now = feeds.now()
 
     def last_24h(self) -> DataFrame:
-        return V.filter_time_range(self.rows, V.lookback_start(self.now), self.now)
+        """Serving rows of the default range; only the dates it spans are read."""
+        start = V.lookback_start(self.now)
+        stored = self.spark.read.parquet(self.hourly_path).where(
+            F.col(DATE_PARTITION).between(F.to_date(start), F.to_date(self.now)))
+        rows = V.conform_serving_table(stored.select(*HOURLY_COLUMNS))
+        return V.filter_time_range(rows, start, self.now)
 
     def default_buckets(self) -> BucketRange:
         """Buckets of the default range: from its start to now."""

@@ -44,7 +44,7 @@ def status_readings_with_stations(spark: SparkSession, tables_dir: str) -> DataF
 
 def weather_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean forecast temperature and forecast row count per UTC hour."""
-    return H.hourly_weather(Feeds.read(spark, tables_dir).weather())
+    return H.hourly_weather_from_polls(Feeds.read(spark, tables_dir).weather_polls)
 
 
 def status_by_station_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,8 +59,7 @@ def station_dimension_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compute_station_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly station aggregate over the whole history, not written."""
-    feeds = Feeds.read(spark, tables_dir)
-    return H.station_hourly(feeds.status(), feeds.weather(), feeds.snapshot())
+    return Feeds.read(spark, tables_dir).hourly()
 
 
 def build_station_hourly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

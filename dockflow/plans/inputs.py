@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators.flatten import flatten_station_lists, flatten_status, flatten_weather
+from dockflow.operators.hourly import station_hourly_from_polls
 from dockflow.operators.stations import latest_station_snapshot
 from dockflow.session import apply_required_conf
 from dockflow.sources.tables import read_feed
@@ -48,6 +49,10 @@ class Feeds:
         """The newest station list, applied to all history."""
         return latest_station_snapshot(self.station_lists)
 
+    def hourly(self) -> DataFrame:
+        """The hourly station aggregate over the whole history."""
+        return station_hourly_from_polls(self.status(), self.weather_polls, self.snapshot())
+
     def now(self) -> Column:
         """The clock of the data: the newest status poll time (a scalar)."""
         return self.station_status.select(F.max("fetched_at")).scalar()
