@@ -216,3 +216,43 @@ SELECT count(*) AS hourly_rows, count(*) - count(avg_temperature) AS null_temper
        'score' AS score_action
 FROM hourly
 """
+
+#: Skip-mode scoring with a model fitted on hours before the previous
+#: station-list fetch; rows of unseen stations or without temperature drop out.
+SCORE_SKIP_INVALID_SQL = _HOURLY_SQL.replace("""), idx AS (
+  SELECT station_id, CAST(station_id AS VARCHAR) AS station_id_text, count(*) AS hourly_rows,
+         row_number() OVER (ORDER BY count(*) DESC, CAST(station_id AS VARCHAR)) - 1 AS station_index
+  FROM hourly GROUP BY 1
+)""", """), cutoff AS (
+  SELECT max(fetched_at) AS c FROM station_lists
+  WHERE fetched_at < (SELECT max(fetched_at) FROM station_lists)
+), older AS (
+  SELECT h.* FROM hourly h, cutoff WHERE h.hour < timezone('UTC', cutoff.c)
+), idx AS (
+  SELECT station_id, count(*) AS hourly_rows,
+         row_number() OVER (ORDER BY count(*) DESC, CAST(station_id AS VARCHAR)) - 1 AS station_index
+  FROM older GROUP BY 1
+), f AS (
+  SELECT o.avg_temperature AS temperature, CAST(i.station_index AS DOUBLE) AS station_index,
+         o.avg_available_bikes AS label
+  FROM older o JOIN idx i USING (station_id)
+  WHERE o.avg_temperature IS NOT NULL AND o.avg_available_bikes IS NOT NULL
+), m AS (
+  SELECT var_pop(temperature) AS vx, var_pop(station_index) AS vi,
+         covar_pop(temperature, station_index) AS cxi, covar_pop(temperature, label) AS cxy,
+         covar_pop(station_index, label) AS ciy, avg(temperature) AS mx, avg(station_index) AS mi,
+         avg(label) AS my
+  FROM f
+), c AS (
+  SELECT *, (cxy * vi - ciy * cxi) / (vx * vi - cxi * cxi) AS b1,
+            (ciy * vx - cxy * cxi) / (vx * vi - cxi * cxi) AS b2
+  FROM m
+), fit AS (
+  SELECT my - b1 * mx - b2 * mi AS intercept, b1, b2 FROM c
+)""") + """
+SELECT h.station_id, h.station_name, h.hour,
+       greatest(0.0, fit.intercept + fit.b1 * h.avg_temperature + fit.b2 * i.station_index)
+         AS predicted_available_bikes
+FROM hourly h JOIN idx i USING (station_id), fit
+WHERE h.avg_temperature IS NOT NULL
+"""

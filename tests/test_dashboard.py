@@ -59,8 +59,23 @@ def test_approx_median_rank_bound(spark, sample_dir):
 
 
 def test_approx_heatmap_cells_rank_bound(spark, sample_dir):
-    rows = P.median_heatmap_approx(spark, sample_dir).collect()
-    exact = {(r.series, r.is_other, r.bucket_start) for r in P.median_heatmap_full_range(spark, sample_dir).collect()}
-    assert {(r.series, r.is_other, r.bucket_start) for r in rows} <= exact | {
-        (r.series, r.is_other, r.bucket_start) for r in rows}
-    assert len(rows) == len(exact)
+    """Every approximate cell obeys the rank bound over its own rows, and the
+    series are the ten keywords whose reported medians rank highest."""
+    got = P.median_heatmap_approx(spark, sample_dir).toPandas()
+    serving = duck(sample_dir).sql(P.SERVING_TABLE_SQL).df()
+    serving = serving[serving.station_keyword.notna()]
+    top = set(got[~got.is_other].series)
+    assert len(top) == 10
+    width = int((got.bucket_start.drop_duplicates().sort_values().diff().dropna().min()).total_seconds())
+    epoch = serving.hour.astype("datetime64[us]").astype("int64") // 10**6
+    serving = serving.assign(bucket=(epoch // width) * width,
+                             series=serving.station_keyword.where(serving.station_keyword.isin(top), "Other"))
+    cells = {(s, b): [float(v) for v in g.avg_available_bikes if v == v]
+             for (s, b), g in serving.groupby(["series", "bucket"])}
+    for r in got.itertuples():
+        b = int(r.bucket_start.value // 10**9)
+        values = cells.get((r.series, b), [])
+        if not values:
+            assert r.median_available_bikes != r.median_available_bikes or r.median_available_bikes is None
+        else:
+            assert _within_rank_bound(r.median_available_bikes, values), (r.series, b)

@@ -17,6 +17,7 @@ CASES = [
     (P.forecast_temperatures, P.FORECAST_TEMPERATURES_SQL, 1e-9),
     (P.forecast_availability, P.FORECAST_AVAILABILITY_SQL, 1e-6),
     (P.check_model_inputs, P.CHECK_MODEL_INPUTS_SQL, 0),
+    (P.score_skip_invalid, P.SCORE_SKIP_INVALID_SQL, 1e-6),
 ]
 
 
@@ -86,3 +87,16 @@ def test_check_reports_missing_columns(spark):
     assert row.missing_columns == ["avg_temperature"]
     assert (row.train_action, row.score_action) == ("skip", "fail")
     assert row.null_temperature_rows is None
+
+
+def test_prediction_documents_match_predictions(spark, small_dir, tmp_out):
+    docs = P.prediction_documents(spark, small_dir, tmp_out).toPandas()
+    predictions = spark.read.parquet(f"{tmp_out}/predictions").toPandas()
+    assert docs.doc_id.is_unique and len(docs) == len(predictions)
+    merged = docs.merge(predictions.assign(hour=predictions.hour.dt.strftime("%Y-%m-%dT%H:%M:%S")),
+                        on=["station_id", "station_name", "hour"], how="inner", suffixes=("", "_p"))
+    assert len(merged) == len(docs)
+    assert (merged.predicted_available_bikes == merged.predicted_available_bikes_p).all()
+    assert (merged.predicted_available_bikes >= 0).all()
+    lines = spark.read.text(f"{tmp_out}/prediction_bulk").count()
+    assert lines == 2 * len(docs)
