@@ -31,13 +31,22 @@ def epoch_seconds_to_timestamp(seconds: Column | str) -> Column:
     return F.timestamp_seconds(_col(seconds))
 
 
+#: Shape of the usual forecast hour text, which Spark's own text-to-timestamp
+#: cast reads directly (a numeric offset, or none).
+_PLAIN_ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?([+-]\d{2}:\d{2})?$"
+
+
 def parse_forecast_time(text: Column | str) -> Column:
     """Forecast hour text as a UTC timestamp.
 
     A stated offset is honoured; empty text, ``NaN`` and impossible dates
-    give null instead of failing the job.
+    give null instead of failing the job.  Text of the usual shape goes
+    through the fast built-in cast; anything else through the pattern
+    parser, which gives the same result on the usual shape.
     """
-    return F.try_to_timestamp(_col(text), F.lit(FORECAST_TIME_PATTERN))
+    c = _col(text)
+    return F.when(c.rlike(_PLAIN_ISO_TIME), c.try_cast("timestamp")).otherwise(
+        F.try_to_timestamp(c, F.lit(FORECAST_TIME_PATTERN)))
 
 
 def floor_to_hour(ts: Column | str) -> Column:

@@ -127,7 +127,11 @@ def gap_filled_station_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = (named.groupBy(KEY, F.col("hour").alias("bucket_start"))
              .agg(F.avg(VALUE).alias("mean_available_bikes"),
                   F.count(F.lit(1)).alias("hourly_rows")))
-    keywords = named.select(KEY).distinct()
+    # The grid has one row per keyword and hour; spread the keywords over
+    # the shuffle partitions first so the expansion runs in parallel
+    # rather than in the one task a small distinct result collapses into.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keywords = named.select(KEY).distinct().repartition(partitions, KEY)
     return (fill_empty_buckets(hours.expand(keywords), cells, [KEY])
             .select(KEY, F.col("bucket_start").alias("hour"), "mean_available_bikes",
                     F.coalesce("hourly_rows", F.lit(0)).alias("hourly_rows")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC wall clock (feeds are UTC and forecast
@@ -18,13 +19,32 @@ REQUIRED_CONF = {
 }
 
 
+#: Defaults for large inputs, applied only where the deployment sets nothing:
+#: shuffle partitions coalesced towards the advisory size, scan splits sized
+#: for executor memory, and skewed join partitions split once they exceed a
+#: few times the median.  The shuffle partition count itself is left to the
+#: deployment (a few per executor core).
+SCALE_DEFAULTS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "dockflow",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings in ``REQUIRED_CONF``."""
+    """Create or reuse a session with the settings in ``REQUIRED_CONF``.
+
+    ``SCALE_DEFAULTS`` fill in settings the deployment left unset; ``extra``
+    overrides both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, **(extra or {})}.items():
+    deployed = SparkConf()
+    defaults = {k: v for k, v in SCALE_DEFAULTS.items() if not deployed.contains(k)}
+    for key, value in {**defaults, **REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_required_conf(spark)

@@ -46,15 +46,18 @@ def overwrite_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     writer.parquet(path)
 
 
-def with_date_partition(hourly: DataFrame, time_column: str = "hour") -> DataFrame:
+def with_date_partition(df: DataFrame, time_column: str = "hour", rebalance: bool = True) -> DataFrame:
     """Add the UTC date of ``time_column`` as the partition column.
 
-    The rebalance hint lets adaptive execution shape the write: one task per
-    date where dates are small, several where a date is large, so files are
-    neither tiny nor unbounded.
+    With ``rebalance`` the rows are redistributed by date and adaptive
+    execution shapes the write: one task per date where dates are small,
+    several where a date is large, so files are neither tiny nor unbounded.
+    Aggregated tables use it.  Raw-sized tables skip it: their input splits
+    follow landing order and so already hold few dates each, and a shuffle
+    of every raw row would cost more than it saves.
     """
-    return (hourly.withColumn(DATE_PARTITION, F.to_date(time_column))
-            .hint("rebalance", DATE_PARTITION))
+    dated = df.withColumn(DATE_PARTITION, F.to_date(time_column))
+    return dated.hint("rebalance", DATE_PARTITION) if rebalance else dated
 
 
 def write_hourly_table(hourly: DataFrame, path: str) -> None:
