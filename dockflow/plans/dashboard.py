@@ -75,22 +75,25 @@ def map_tile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.tile_document_counts(map_points(spark, tables_dir))
 
 
+def _per_keyword(spark: SparkSession, tables_dir: str, aggregate, name: str) -> DataFrame:
+    rows = Serving(spark, tables_dir).rows.where(F.col(KEY).isNotNull())
+    counts = rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("hourly_rows"))
+    return aggregate(rows, [KEY], VALUE, name).join(counts, KEY).select(KEY, name, "hourly_rows")
+
+
 def mean_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unweighted mean hourly availability per station keyword."""
-    rows = Serving(spark, tables_dir).rows.where(F.col(KEY).isNotNull())
-    return R.metric_by(rows, [KEY], R.mean_of(VALUE), "mean_available_bikes", "hourly_rows")
+    return _per_keyword(spark, tables_dir, R.mean_by, "mean_available_bikes")
 
 
 def median_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median hourly availability per station keyword."""
-    rows = Serving(spark, tables_dir).rows.where(F.col(KEY).isNotNull())
-    return R.metric_by(rows, [KEY], R.exact_median_of(VALUE), "median_available_bikes", "hourly_rows")
+    return _per_keyword(spark, tables_dir, R.exact_median_by, "median_available_bikes")
 
 
 def approx_median_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median hourly availability per station keyword."""
-    rows = Serving(spark, tables_dir).rows.where(F.col(KEY).isNotNull())
-    return R.metric_by(rows, [KEY], R.approx_median_of(VALUE), "median_available_bikes", "hourly_rows")
+    return _per_keyword(spark, tables_dir, R.approx_median_by, "median_available_bikes")
 
 
 def top_by_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,14 +140,19 @@ def gap_filled_station_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("hourly_rows", F.lit(0)).alias("hourly_rows")))
 
 
-def _series_panel(rows: DataFrame, buckets: BucketRange, rank_metric, cell_metric,
-                  value_name: str, n: int = 10) -> DataFrame:
-    """Top-N series plus "Other" per bucket, empty buckets with null."""
+def _series_panel(rows: DataFrame, buckets: BucketRange, aggregate, value_name: str,
+                  n: int = 10) -> DataFrame:
+    """Top-N series plus "Other" per bucket, empty buckets with null.
+
+    ``aggregate(df, keys, value, name)`` computes the metric per group; it
+    ranks the keywords over the whole range and fills every cell.
+    """
     named = rows.where(F.col(KEY).isNotNull())
-    per_key = R.metric_by(named, [KEY], rank_metric, "_rank_value")
-    top = R.top_n(per_key, KEY, "_rank_value", n)
+    per_key = aggregate(named, [KEY], VALUE, "_rank_value")
+    top = R.top_keys(R.top_n(per_key, KEY, "_rank_value", n), KEY)
     labeled = buckets.assign(R.fold_into_other(named, top, KEY))
-    cells = labeled.groupBy("series", "is_other", "bucket_start").agg(cell_metric.alias(value_name))
+    keys = ["series", "is_other", "bucket_start"]
+    cells = aggregate(labeled, keys, VALUE, value_name)
     series = labeled.select("series", "is_other").distinct()
     return (fill_empty_buckets(buckets.expand(series), cells, ["series", "is_other"])
             .select("series", "is_other", "bucket_start", value_name))
@@ -154,38 +162,36 @@ def top_series_last_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stacked bars: mean availability per hour for the top-10 names by mean
     and "Other", over the default range."""
     s = Serving(spark, tables_dir)
-    return _series_panel(s.last_24h(), s.default_buckets(), R.mean_of(VALUE), R.mean_of(VALUE),
-                         "mean_available_bikes")
+    return _series_panel(s.last_24h(), s.default_buckets(), R.mean_by, "mean_available_bikes")
 
 
 def top_series_full_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stacked bars over the whole history at the automatic width."""
     rows = Serving(spark, tables_dir).rows
-    return _series_panel(rows, BucketRange.over(rows), R.mean_of(VALUE), R.mean_of(VALUE),
-                         "mean_available_bikes")
+    return _series_panel(rows, BucketRange.over(rows), R.mean_by, "mean_available_bikes")
 
 
 def median_heatmap_last_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heatmap: exact median per hour for the top-10 names by median and
     "Other", over the default range."""
     s = Serving(spark, tables_dir)
-    return _series_panel(s.last_24h(), s.default_buckets(), R.exact_median_of(VALUE),
-                         R.exact_median_of(VALUE), "median_available_bikes")
+    return _series_panel(s.last_24h(), s.default_buckets(), R.exact_median_by,
+                         "median_available_bikes")
 
 
 def median_heatmap_full_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heatmap over the whole history at the automatic width, exact medians."""
     rows = Serving(spark, tables_dir).rows
-    return _series_panel(rows, BucketRange.over(rows), R.exact_median_of(VALUE),
-                         R.exact_median_of(VALUE), "median_available_bikes")
+    return _series_panel(rows, BucketRange.over(rows), R.exact_median_by,
+                         "median_available_bikes")
 
 
 def median_heatmap_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heatmap over the whole history with approximate medians, for very
     large groups."""
     rows = Serving(spark, tables_dir).rows
-    return _series_panel(rows, BucketRange.over(rows), R.approx_median_of(VALUE),
-                         R.approx_median_of(VALUE), "median_available_bikes")
+    return _series_panel(rows, BucketRange.over(rows), R.approx_median_by,
+                         "median_available_bikes")
 
 
 def _line_panel(rows: DataFrame, buckets: BucketRange) -> DataFrame:

@@ -79,3 +79,26 @@ def test_approx_heatmap_cells_rank_bound(spark, sample_dir):
             assert r.median_available_bikes != r.median_available_bikes or r.median_available_bikes is None
         else:
             assert _within_rank_bound(r.median_available_bikes, values), (r.series, b)
+
+
+def test_exact_median_paths_agree(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from dockflow.operators.ranking import bracketed_median_by, exact_median_by
+    rng = random.Random(7)
+    rows = []
+    for group, size in enumerate([0, 1, 2, 7, 500, 20000]):
+        rows += [(group, rng.choice([None, float(rng.randint(0, 5)), rng.random() * 100]))
+                 for _ in range(size)]
+        if size == 0:
+            rows.append((group, None))
+    df = spark.createDataFrame(rows, "g int, v double")
+    expected = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
+    single = {r.g: r.m for r in exact_median_by(df, ["g"], "v", "m").collect()}
+    forced = {r.g: r.m for r in exact_median_by(df, ["g"], "v", "m", max_single_task=0).collect()}
+    bracketed = {r.g: r.m for r in bracketed_median_by(df, ["g"], "v", "m", accuracy=50).collect()}
+    assert single == expected
+    assert forced == expected
+    assert bracketed == expected

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from dockflow.operators.hourly import station_hourly
-from dockflow.operators.ranking import fold_into_other, top_n
+from dockflow.operators.ranking import fold_into_other, top_keys, top_n
 from dockflow.sources.landing import read_station_document
 from tests.compare import assert_same_rows
 
@@ -94,13 +94,13 @@ def test_top_n_plus_other_covers_every_named_row(spark, rows, n):
     df = spark.createDataFrame(rows, "station_keyword string, v double")
     per_key = df.where("station_keyword IS NOT NULL").groupBy("station_keyword").agg(F.avg("v").alias("m"))
     top = top_n(per_key, "station_keyword", "m", n)
-    labeled = fold_into_other(df, top, "station_keyword").collect()
+    labeled = fold_into_other(df, top_keys(top, "station_keyword"), "station_keyword").collect()
     named = [r for r in rows if r[0] is not None]
     assert len(labeled) == len(named)
-    top_keys = {r.station_keyword for r in top.collect()}
-    assert len(top_keys) == min(n, len({r[0] for r in named}))
+    top_set = {r.station_keyword for r in top.collect()}
+    assert len(top_set) == min(n, len({r[0] for r in named}))
     for r in labeled:
-        assert r.is_other == (r.station_keyword not in top_keys)
+        assert r.is_other == (r.station_keyword not in top_set)
         assert r.series == ("Other" if r.is_other else r.station_keyword)
     means = {k: (sum(v for kk, v in named if kk == k and v is not None)
                  / max(1, len([1 for kk, v in named if kk == k and v is not None]))
