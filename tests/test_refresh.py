@@ -118,3 +118,14 @@ def test_export_documents_have_stable_distinct_ids(spark, small_dir, tmp_out):
     body = json.loads(lines[1].value)
     assert list(body) == ["station_id", "station_name", "hour", "location",
                           "avg_available_bikes", "avg_temperature", "record_count"]
+
+
+def test_unparsable_body_fails_before_it_is_stored(spark, tmp_out):
+    import pytest
+
+    from dockflow.schemas import WEATHER_DOCUMENT
+    # Made-up, deliberately broken document text.
+    bad = spark.createDataFrame([('{"latitude": 1.0, "hourly": {"time": [',)], "body string")
+    checked = bad.select(L.checked_body(F.col("body"), WEATHER_DOCUMENT, "weather").alias("body"))
+    with pytest.raises(Exception):
+        checked.write.mode("overwrite").parquet(f"{tmp_out}/never")

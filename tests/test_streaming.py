@@ -88,3 +88,17 @@ def test_stream_hourly_late_data_and_restart_equal_batch(spark, small_dir, tmp_o
         "station_id", "station_name", "hour", "predicted_available_bikes").toPandas()
     batch = score_availability(compute_station_hourly(spark, small_dir), model).toPandas()
     assert_same_rows(scored, batch)
+
+
+def test_replayed_batch_changes_nothing(spark, small_dir, tmp_out):
+    from dockflow.streaming.hourly import process_batch
+    feeds = Feeds.read(spark, small_dir)
+    tables = HourlyTables(f"{tmp_out}/root")
+    snapshot = feeds.snapshot()
+    process_batch(spark, tables, snapshot, "weather", feeds.weather_polls, 0)
+    process_batch(spark, tables, snapshot, "status", feeds.station_status, 0)
+    first = read_hourly_table(spark, tables.hourly).toPandas()
+    process_batch(spark, tables, snapshot, "status", feeds.station_status, 0)
+    again = read_hourly_table(spark, tables.hourly).toPandas()
+    assert_same_rows(again, first)
+    assert_same_rows(first, compute_station_hourly(spark, small_dir).toPandas())
