@@ -27,6 +27,7 @@ class HourlyTables:
         self.weather = f"{root}/weather"
         self.hourly = f"{root}/hourly"
         self.changes = f"{root}/hourly_changes"
+        self.list_version = f"{root}/station_list_version"
 
     def flat(self, spark: SparkSession, feed: str) -> DataFrame | None:
         path = self.status if feed == "status" else self.weather
@@ -74,12 +75,42 @@ def refresh_all(spark: SparkSession, tables: HourlyTables, snapshot: DataFrame)
         dates.unpersist()
 
 
+def _recorded_list_version(spark: SparkSession, tables: HourlyTables):
+    try:
+        row = spark.read.parquet(tables.list_version).first()
+    except Exception:
+        return None
+    return None if row is None else row["fetched_at"]
+
+
+def apply_station_list(spark: SparkSession, tables: HourlyTables, snapshot: DataFrame,
+                       list_fetched_at) -> bool:
+    """Make the hourly table follow the station list fetched at
+    ``list_fetched_at``: when it differs from the list the table was built
+    with, every date is recomputed.  Returns True when it recomputed."""
+    recorded = _recorded_list_version(spark, tables)
+    if recorded == list_fetched_at:
+        return False
+    refresh_all(spark, tables, snapshot)
+    (spark.createDataFrame([(list_fetched_at,)], "fetched_at timestamp")
+     .write.mode("overwrite").parquet(tables.list_version))
+    return recorded is not None
+
+
 def stream_station_hourly(spark: SparkSession, feed: str, source: str, snapshot: DataFrame,
                           root: str, checkpoint: str, once: bool = True,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          list_fetched_at=None) -> StreamingQuery:
     """Start the stream of one feed ("status" or "weather") that keeps the
-    hourly table under ``root`` current.  Run one per feed."""
+    hourly table under ``root`` current.  Run one per feed.
+
+    ``list_fetched_at`` is the fetch time of ``snapshot``; when given and it
+    differs from the list the stored table was built with, every date is
+    recomputed before the stream starts.
+    """
     tables = HourlyTables(root)
+    if list_fetched_at is not None:
+        apply_station_list(spark, tables, snapshot, list_fetched_at)
     stream = read_landed_stream(spark, feed, source, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

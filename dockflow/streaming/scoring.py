@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockflow.operators.model import score_availability
 from dockflow.sources import export as X
-from dockflow.sources.models import load_current_model
+from dockflow.sources.models import current_model_path, load_current_model
 from dockflow.sources.tables import HOURLY_COLUMNS, overwrite_dates
 from dockflow.streaming.feeds import REFRESH_INTERVAL
 from dockflow.streaming.hourly import HourlyTables
@@ -50,10 +50,37 @@ def rescore_all(spark: SparkSession, hourly_path: str, model_root: str, predicti
     score_dates(spark, hourly_path, dates, model_root, predictions_path)
 
 
+def apply_model_version(spark: SparkSession, hourly_path: str, model_root: str,
+                        predictions_path: str) -> bool:
+    """Rescore every date when the newest model version is not the one the
+    stored predictions were made with.  Returns True when it rescored."""
+    current = current_model_path(spark, model_root)
+    marker = f"{predictions_path}_model"
+    try:
+        recorded = spark.read.parquet(marker).first()["path"]
+    except Exception:
+        recorded = None
+    if recorded == current:
+        return False
+    try:
+        has_hourly = not spark.read.parquet(hourly_path).isEmpty()
+    except Exception:
+        has_hourly = False
+    if has_hourly and recorded is not None:
+        rescore_all(spark, hourly_path, model_root, predictions_path)
+    spark.createDataFrame([(current,)], "path string").write.mode("overwrite").parquet(marker)
+    return recorded is not None
+
+
 def stream_score(spark: SparkSession, root: str, model_root: str, predictions_path: str,
                  checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Start the stream that scores the dates the hourly change log names."""
+    """Start the stream that scores the dates the hourly change log names.
+
+    A model version newer than the one the stored predictions used is
+    applied to every date first.
+    """
     tables = HourlyTables(root)
+    apply_model_version(spark, tables.hourly, model_root, predictions_path)
     changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(tables.changes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -102,3 +102,37 @@ def test_replayed_batch_changes_nothing(spark, small_dir, tmp_out):
     again = read_hourly_table(spark, tables.hourly).toPandas()
     assert_same_rows(again, first)
     assert_same_rows(first, compute_station_hourly(spark, small_dir).toPandas())
+
+
+def test_new_station_list_and_model_version_apply_to_all_dates(spark, small_dir, tmp_out):
+    from pyspark.sql import functions as F
+
+    from dockflow.operators.stations import latest_station_snapshot
+    from dockflow.streaming.hourly import apply_station_list, process_batch
+    from dockflow.streaming.scoring import apply_model_version, rescore_all
+    feeds = Feeds.read(spark, small_dir)
+    tables = HourlyTables(f"{tmp_out}/root")
+    lists = feeds.station_lists
+    newest = lists.agg(F.max("fetched_at")).first()[0]
+    older = lists.where(F.col("fetched_at") < newest)
+    older_at = older.agg(F.max("fetched_at")).first()[0]
+    old_snapshot = latest_station_snapshot(older)
+    process_batch(spark, tables, old_snapshot, "weather", feeds.weather_polls, 0)
+    process_batch(spark, tables, old_snapshot, "status", feeds.station_status, 0)
+    apply_station_list(spark, tables, old_snapshot, older_at)
+    assert apply_station_list(spark, tables, feeds.snapshot(), newest)
+    got = read_hourly_table(spark, tables.hourly).toPandas()
+    assert_same_rows(got, compute_station_hourly(spark, small_dir).toPandas())
+
+    hourly = read_hourly_table(spark, tables.hourly)
+    first = fit_availability_model(hourly.withColumn("avg_available_bikes", F.col("avg_available_bikes") * 2))
+    save_model_version(spark, first, f"{tmp_out}/models")
+    preds = f"{tmp_out}/pred"
+    apply_model_version(spark, tables.hourly, f"{tmp_out}/models", preds)
+    rescore_all(spark, tables.hourly, f"{tmp_out}/models", preds)
+    second = fit_availability_model(hourly)
+    save_model_version(spark, second, f"{tmp_out}/models")
+    assert apply_model_version(spark, tables.hourly, f"{tmp_out}/models", preds)
+    scored = spark.read.parquet(preds).select(
+        "station_id", "station_name", "hour", "predicted_available_bikes").toPandas()
+    assert_same_rows(scored, score_availability(hourly, second).toPandas())
