@@ -1,8 +1,9 @@
 """The station-hour aggregate and its building blocks.
 
-The reference semantics pair every status row of a station-hour with every
-weather row of that hour and every list entry of the station, then average
-and count.  Repeating all rows of a group equally leaves a mean unchanged,
+By definition, every status row of a station-hour pairs with every weather
+row of that hour and every list entry of the station, and the pairs are
+then averaged and counted.  Repeating all rows of a group equally leaves a
+mean unchanged,
 so the aggregate is computed eagerly (aggregation pushed below the joins):
 
 1. status per (station, hour): mean bikes and row count B;

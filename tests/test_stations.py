@@ -21,6 +21,7 @@ def test_station_job_matches_sql(spark, sample_dir, job, sql):
 
 
 def test_list_changes_hand_worked(spark):
+    # Made-up station lists of two fetches.
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
     entry = "struct<station_id:bigint,name:string,lat:double,lon:double,capacity:bigint>"
 
