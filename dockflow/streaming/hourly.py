@@ -49,30 +49,35 @@ def process_batch(spark: SparkSession, tables: HourlyTables, snapshot: DataFrame
     flat = flat.persist()
     try:
         _write_batch_rows(flat, tables.status if feed == "status" else tables.weather, batch_id)
-        dates = touched_dates(flat).persist()
+        dates = touched_dates(flat)
         with RECOMPUTE_LOCK:
             status = tables.flat(spark, "status")
             weather = tables.flat(spark, "weather")
-            if status is not None and weather is not None and not dates.isEmpty():
+            if status is not None and weather is not None and dates:
                 refresh_dates(status, weather, snapshot, dates, tables.hourly)
-                (dates.withColumn("source", F.lit(feed)).withColumn("batch_id", F.lit(batch_id))
-                 .coalesce(1).write.mode("append").parquet(tables.changes))
-        dates.unpersist()
+                _log_changes(spark, tables, dates, feed, batch_id)
     finally:
         flat.unpersist()
 
 
+def _log_changes(spark: SparkSession, tables: HourlyTables, dates: list, source: str,
+                 batch_id: int) -> None:
+    """Append the recomputed dates to the change log the scoring stream follows."""
+    (spark.createDataFrame([(d, source, batch_id) for d in dates],
+                           "date date, source string, batch_id bigint")
+     .coalesce(1).write.mode("append").parquet(tables.changes))
+
+
 def refresh_all(spark: SparkSession, tables: HourlyTables, snapshot: DataFrame) -> None:
     """Recompute every date, e.g. after a new station list arrived."""
     status, weather = tables.flat(spark, "status"), tables.flat(spark, "weather")
     if status is None or weather is None:
         return
     with RECOMPUTE_LOCK:
-        dates = touched_dates(status).persist()
+        dates = touched_dates(status)
         refresh_dates(status, weather, snapshot, dates, tables.hourly)
-        (dates.withColumn("source", F.lit("station_list")).withColumn("batch_id", F.lit(-1))
-         .coalesce(1).write.mode("append").parquet(tables.changes))
-        dates.unpersist()
+        if dates:
+            _log_changes(spark, tables, dates, "station_list", -1)
 
 
 def _recorded_list_version(spark: SparkSession, tables: HourlyTables):

@@ -28,26 +28,27 @@ CHANGE_SCHEMA = T.StructType([
 ])
 
 
-def score_dates(spark: SparkSession, hourly_path: str, dates: DataFrame, model_root: str,
+def score_dates(spark: SparkSession, hourly_path: str, dates: list, model_root: str,
                 predictions_path: str, documents_path: str | None = None) -> None:
-    """Rescore the hourly rows on ``dates`` and replace their predictions."""
+    """Rescore the hourly rows on ``dates`` and replace their predictions;
+    only those date partitions are read and written."""
+    if not dates:
+        return
     model = load_current_model(spark, model_root)
-    hourly = (spark.read.parquet(hourly_path)
-              .join(F.broadcast(dates.select("date").distinct()), "date", "left_semi")
+    hourly = (spark.read.parquet(hourly_path).where(F.col("date").isin(dates))
               .select(*HOURLY_COLUMNS))
     predictions = score_availability(hourly, model, "error")
     overwrite_dates(predictions, predictions_path)
     if documents_path:
-        stored = (spark.read.parquet(predictions_path)
-                  .join(F.broadcast(dates.select("date").distinct()), "date", "left_semi"))
+        stored = spark.read.parquet(predictions_path).where(F.col("date").isin(dates))
         X.write_bulk_file(X.prediction_documents(stored), X.PREDICTION_INDEX,
                           X.PREDICTION_DOCUMENT_FIELDS, documents_path)
 
 
 def rescore_all(spark: SparkSession, hourly_path: str, model_root: str, predictions_path: str) -> None:
     """Rescore every date, as after a new model version."""
-    dates = spark.read.parquet(hourly_path).select("date").distinct()
-    score_dates(spark, hourly_path, dates, model_root, predictions_path)
+    dates = [r["date"] for r in spark.read.parquet(hourly_path).select("date").distinct().collect()]
+    score_dates(spark, hourly_path, sorted(dates), model_root, predictions_path)
 
 
 def apply_model_version(spark: SparkSession, hourly_path: str, model_root: str,
@@ -84,13 +85,9 @@ def stream_score(spark: SparkSession, root: str, model_root: str, predictions_pa
     changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(tables.changes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dates = batch.select("date").distinct().persist()
-        try:
-            if not dates.isEmpty():
-                score_dates(spark, tables.hourly, dates, model_root, predictions_path,
-                            f"{predictions_path}_bulk/batch={batch_id}")
-        finally:
-            dates.unpersist()
+        dates = sorted(r["date"] for r in batch.select("date").distinct().collect())
+        score_dates(spark, tables.hourly, dates, model_root, predictions_path,
+                    f"{predictions_path}_bulk/batch={batch_id}")
 
     writer = changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=REFRESH_INTERVAL)
