@@ -100,3 +100,15 @@ def test_prediction_documents_match_predictions(spark, small_dir, tmp_out):
     assert (merged.predicted_available_bikes >= 0).all()
     lines = spark.read.text(f"{tmp_out}/prediction_bulk").count()
     assert lines == 2 * len(docs)
+
+
+def test_constant_feature_gets_zero_coefficient(spark):
+    # Made-up rows: every row has the same temperature.
+    h = dt.datetime(2025, 3, 10, 8)
+    rows = [(7, "A", h, 1.0, 5.0), (7, "A", h + dt.timedelta(hours=1), 3.0, 5.0),
+            (10, "B", h, 4.0, 5.0), (2, "C", h, 9.0, 5.0)]
+    hourly = spark.createDataFrame(rows, "station_id bigint, station_name string, hour timestamp, "
+                                         "avg_available_bikes double, avg_temperature double")
+    s = M.model_summary(M.fit_availability_model(hourly))
+    assert s["coef_temperature"] == 0.0
+    assert s["training_rows"] == 4 and s["stations"] == 3
