@@ -7,7 +7,7 @@ the original rows per series and bucket, then fill empty buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators import ranking as R
@@ -29,13 +29,25 @@ class Serving:
     stored table instead of recomputing the aggregate from raw polls.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str | None = None):
-        feeds = Feeds.read(spark, tables_dir)
-        self.hourly_path = f"{out_dir or scratch_path(spark, 'serving')}/hourly"
-        write_hourly_table(feeds.hourly(), self.hourly_path)
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None,
+                 out_dir: str | None = None, hourly_path: str | None = None, now=None):
+        """Build the hourly table from the landed tables in ``tables_dir``
+        (written under ``out_dir``), or use a stored hourly table at
+        ``hourly_path`` with the clock ``now`` (a timestamp or column)."""
         self.spark = spark
-        self.rows = V.conform_serving_table(read_hourly_table(spark, self.hourly_path))
-        self.now = feeds.now()
+        if hourly_path is None:
+            feeds = Feeds.read(spark, tables_dir)
+            hourly_path = f"{out_dir or scratch_path(spark, 'serving')}/hourly"
+            write_hourly_table(feeds.hourly(), hourly_path)
+            now = feeds.now()
+        self.hourly_path = hourly_path
+        self.rows = V.conform_serving_table(read_hourly_table(spark, hourly_path))
+        self.now = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
+
+    @classmethod
+    def from_table(cls, spark: SparkSession, hourly_path: str, now) -> "Serving":
+        """Panels over a stored hourly table (as written by the refresh)."""
+        return cls(spark, hourly_path=hourly_path, now=now)
 
     def last_24h(self) -> DataFrame:
         """Serving rows of the default range; only the dates it spans are read."""

@@ -102,3 +102,15 @@ def test_exact_median_paths_agree(spark):
     assert single == expected
     assert forced == expected
     assert bracketed == expected
+
+
+def test_serving_over_a_stored_hourly_table(spark, small_dir, tmp_out):
+    from pyspark.sql import functions as F
+
+    from dockflow.plans.hourly import build_station_hourly
+    from dockflow.plans.inputs import Feeds
+    build_station_hourly(spark, small_dir, tmp_out)
+    now = Feeds.read(spark, small_dir).station_status.agg(F.max("fetched_at")).first()[0]
+    stored = P.Serving.from_table(spark, f"{tmp_out}/hourly", now)
+    built = P.Serving(spark, small_dir)
+    assert sorted(map(tuple, stored.last_24h().collect())) == sorted(map(tuple, built.last_24h().collect()))
