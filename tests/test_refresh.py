@@ -129,3 +129,28 @@ def test_unparsable_body_fails_before_it_is_stored(spark, tmp_out):
     checked = bad.select(L.checked_body(F.col("body"), WEATHER_DOCUMENT, "weather").alias("body"))
     with pytest.raises(Exception):
         checked.write.mode("overwrite").parquet(f"{tmp_out}/never")
+
+
+def test_read_raw_json_folder_and_route(spark, tmp_out):
+    import os
+    # Made-up raw documents of each feed, one per file, as a poller lands them.
+    docs = {
+        "weather_2025-03-10T08-00-00-00-00.json":
+            {"latitude": 48.86, "longitude": 2.34,
+             "hourly": {"time": ["2025-03-10T08:00", "2025-03-10T09:00"], "temperature_2m": [10.0, None]}},
+        "bike_2025-03-10T08-00-00-00-00.json":
+            {"data": {"stations": [{"station_id": 1, "num_bikes_available": 4,
+                                    "num_docks_available": 16, "last_reported": 1741593900}]}},
+        "station_info.json":
+            {"data": {"stations": [{"station_id": 1, "name": "Alpha", "lat": 48.85, "lon": 2.35}]}},
+    }
+    folder = os.path.join(tmp_out, "raw")
+    os.makedirs(folder)
+    for name, doc in docs.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            json.dump(doc, fh, indent=2)
+    routed = L.route_documents(L.read_raw_json(spark, folder)).collect()
+    got = {os.path.basename(r.file_path): (r.feed, r.items) for r in routed}
+    assert got == {"weather_2025-03-10T08-00-00-00-00.json": ("weather", 2),
+                   "bike_2025-03-10T08-00-00-00-00.json": ("status", 1),
+                   "station_info.json": ("station_list", 1)}
