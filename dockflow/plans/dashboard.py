@@ -30,18 +30,25 @@ class Serving:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str | None = None,
-                 out_dir: str | None = None, hourly_path: str | None = None, now=None):
+                 out_dir: str | None = None, hourly_path: str | None = None, now=None,
+                 store: bool = True):
         """Build the hourly table from the landed tables in ``tables_dir``
-        (written under ``out_dir``), or use a stored hourly table at
-        ``hourly_path`` with the clock ``now`` (a timestamp or column)."""
+        (written under ``out_dir`` when ``store``; single-pass panels skip
+        the write), or use a stored hourly table at ``hourly_path`` with
+        the clock ``now`` (a timestamp or column)."""
         self.spark = spark
+        self.hourly_path = hourly_path
         if hourly_path is None:
             feeds = Feeds.read(spark, tables_dir)
-            hourly_path = f"{out_dir or scratch_path(spark, 'serving')}/hourly"
-            write_hourly_table(feeds.hourly(), hourly_path)
             now = feeds.now()
-        self.hourly_path = hourly_path
-        self.rows = V.conform_serving_table(read_hourly_table(spark, hourly_path))
+            if store:
+                self.hourly_path = f"{out_dir or scratch_path(spark, 'serving')}/hourly"
+                write_hourly_table(feeds.hourly(), self.hourly_path)
+            else:
+                self._hourly = feeds.hourly()
+        source = (read_hourly_table(spark, self.hourly_path) if self.hourly_path
+                  else self._hourly)
+        self.rows = V.conform_serving_table(source)
         self.now = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
 
     @classmethod
@@ -50,8 +57,11 @@ class Serving:
         return cls(spark, hourly_path=hourly_path, now=now)
 
     def last_24h(self) -> DataFrame:
-        """Serving rows of the default range; only the dates it spans are read."""
+        """Serving rows of the default range; of a stored table only the
+        dates it spans are read."""
         start = V.lookback_start(self.now)
+        if not self.hourly_path:
+            return V.filter_time_range(self.rows, start, self.now)
         stored = self.spark.read.parquet(self.hourly_path).where(
             F.col(DATE_PARTITION).between(F.to_date(start), F.to_date(self.now)))
         rows = V.conform_serving_table(stored.select(*HOURLY_COLUMNS))
@@ -64,22 +74,22 @@ class Serving:
 
 def serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly table with serving types."""
-    return Serving(spark, tables_dir).rows
+    return Serving(spark, tables_dir, store=False).rows
 
 
 def last_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving rows of the default time filter (last 24 hours to now)."""
-    return Serving(spark, tables_dir).last_24h()
+    return Serving(spark, tables_dir, store=False).last_24h()
 
 
 def in_viewport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving rows inside the map's saved viewport, whole history."""
-    return V.filter_bounding_box(Serving(spark, tables_dir).rows)
+    return V.filter_bounding_box(Serving(spark, tables_dir, store=False).rows)
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map panel: one point per document in the default range and viewport."""
-    return V.map_points(V.filter_bounding_box(Serving(spark, tables_dir).last_24h()))
+    return V.map_points(V.filter_bounding_box(Serving(spark, tables_dir, store=False).last_24h()))
 
 
 def map_tile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
