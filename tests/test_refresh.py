@@ -154,3 +154,32 @@ def test_read_raw_json_folder_and_route(spark, tmp_out):
     assert got == {"weather_2025-03-10T08-00-00-00-00.json": ("weather", 2),
                    "bike_2025-03-10T08-00-00-00-00.json": ("status", 1),
                    "station_info.json": ("station_list", 1)}
+
+
+def test_format_raw_documents_routes_by_content(spark, tmp_out):
+    import os
+    # Made-up raw documents; file names deliberately say nothing about the feed.
+    docs = [
+        {"latitude": 48.86, "longitude": 2.34,
+         "hourly": {"time": ["2025-03-10T08:00", "2025-03-10T09:00", "NaN"],
+                    "temperature_2m": [10.0, 12.0]}},
+        {"data": {"stations": [
+            {"station_id": 1, "num_bikes_available": 4, "num_docks_available": 16, "last_reported": 1741593900},
+            {"station_id": 2, "num_bikes_available": None, "num_docks_available": None, "last_reported": 1741595100}]}},
+        {"data": {"stations": [{"station_id": 1, "name": "Alpha", "lat": 48.85, "lon": 2.35}]}},
+        {"latitude": 48.86, "longitude": 2.34, "hourly": None},
+    ]
+    folder = os.path.join(tmp_out, "raw")
+    os.makedirs(folder)
+    for i, doc in enumerate(docs):
+        with open(os.path.join(folder, f"doc_{i}.json"), "w") as fh:
+            json.dump(doc, fh)
+    counts = {r.feed: r.rows_written for r in P.format_raw_documents(
+        spark, folder, f"{tmp_out}/weather", f"{tmp_out}/status").collect()}
+    assert counts == {"weather": 3, "status": 2}
+    status = spark.read.parquet(f"{tmp_out}/status").orderBy("station_id").collect()
+    assert [(r.station_id, r.available_bikes, r.timestamp) for r in status] == [
+        (1, 4, dt.datetime(2025, 3, 10, 8, 5)), (2, None, dt.datetime(2025, 3, 10, 8, 25))]
+    weather = sorted((r.timestamp, r.temperature) for r in spark.read.parquet(f"{tmp_out}/weather").collect()
+                     if r.timestamp is not None)
+    assert weather == [(dt.datetime(2025, 3, 10, 8), 10.0), (dt.datetime(2025, 3, 10, 9), 12.0)]
