@@ -60,3 +60,22 @@ def forecast_revision_spread(weather_polls: DataFrame) -> DataFrame:
         (F.max(t) - F.min(t)).alias("spread"),
         F.max_by(t, latest_key).alias("latest_temperature"),
     )
+
+
+def station_row_share(station_status: DataFrame) -> DataFrame:
+    """Per station id: its status rows, their share of all rows, and the
+    most entries it holds in one poll page.
+
+    A hub station reporting one entry per terminal stands out here, which
+    helps size partitions before a refresh.  Both levels aggregate map-side,
+    so the hub itself is reduced before any shuffle; the total is a scalar.
+    """
+    per_page = station_status.groupBy("snapshot_id", "station_id").agg(
+        F.count(F.lit(1)).alias("_entries"))
+    total = station_status.select(F.count(F.lit(1))).scalar()
+    return (per_page.groupBy("station_id")
+            .agg(F.sum("_entries").alias("status_rows"),
+                 F.max("_entries").alias("max_entries_per_page"))
+            .select("station_id", "status_rows",
+                    (F.col("status_rows") / total).alias("share_of_rows"),
+                    "max_entries_per_page"))

@@ -18,6 +18,11 @@ def forecast_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.forecast_revision_spread(Feeds.read(spark, tables_dir).weather_polls)
 
 
+def row_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: share of all status rows and most entries in one page."""
+    return Q.station_row_share(Feeds.read(spark, tables_dir).station_status)
+
+
 # --- DuckDB statements ---------------------------------------------------------
 FEED_HEALTH_SQL = """
 SELECT station_id, count(*) AS status_rows, count(DISTINCT last_reported) AS distinct_reports,
@@ -43,3 +48,12 @@ SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS revisions, count(tem
          AS latest_temperature
 FROM rev GROUP BY 1
 """
+ROW_SHARE_SQL = """
+WITH per_page AS (
+  SELECT snapshot_id, station_id, count(*) AS entries FROM station_status GROUP BY 1, 2
+)
+SELECT station_id, sum(entries)::BIGINT AS status_rows,
+       sum(entries) / (SELECT count(*) FROM station_status) AS share_of_rows,
+       max(entries) AS max_entries_per_page
+FROM per_page GROUP BY 1
+"""

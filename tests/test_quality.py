@@ -5,7 +5,8 @@ import pytest
 from dockflow.plans import quality as P
 from tests.compare import assert_matches_sql
 
-CASES = [(P.feed_health, P.FEED_HEALTH_SQL), (P.forecast_spread, P.FORECAST_SPREAD_SQL)]
+CASES = [(P.feed_health, P.FEED_HEALTH_SQL), (P.forecast_spread, P.FORECAST_SPREAD_SQL),
+         (P.row_share, P.ROW_SHARE_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
