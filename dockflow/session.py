@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC wall clock (feeds are UTC and forecast
 #: times carry no offset) and adaptive execution for runtime re-planning of
@@ -60,15 +61,17 @@ def apply_required_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  Only
-    when it is unset (a local session, as in tests) is a fresh local folder
-    created and registered as the checkpoint directory.
+    On a cluster this setting names storage every executor can reach, and a
+    missing one is an error.  Only a session with a ``local`` master, as in
+    tests, may go without: a fresh local folder is then created and registered.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="dockflow-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -77,3 +80,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/dockflow/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a scratch folder and read it back.
+
+    Later jobs start from the files, so a lost executor costs a re-read and
+    nothing above them is computed twice.  An empty table keeps its schema.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
