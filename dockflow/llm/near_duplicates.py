@@ -23,7 +23,7 @@ from dockflow.session import stored
 REGISTERS = 128
 BAND = 4
 
-_SKETCH = "doc_id bigint, n_shingles bigint, set_digest binary, signature binary, bands array<bigint>"
+_SKETCH = "doc_id bigint, n_shingles bigint, set_digest binary, bands array<bigint>"
 
 
 def super_min_hash(elements: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
@@ -58,26 +58,24 @@ def super_min_hash(elements: np.ndarray, registers: int = REGISTERS) -> np.ndarr
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, ids = batch.column("text"), batch.column("doc_id")
-        counts, digests, signatures, bands = [], [], [], []
+        counts, digests, bands = [], [], []
         for block in blocks(texts):
             for _, a, b in block.rows():
                 found = np.unique(shingles(block.hashes[a:b]))
                 counts.append(len(found))
                 if not len(found):
                     digests.append(None)
-                    signatures.append(None)
                     bands.append(None)
                     continue
                 digests.append(np.array([mix(found, 1).sum(), mix(found, 2).sum()]).tobytes())
                 lowest = mix(super_min_hash(found))
-                signatures.append(lowest.astype(np.uint8).tobytes())
                 rows = lowest.reshape(-1, BAND)
                 key = mix(rows[:, 0], 1) + mix(rows[:, 1], 2) + mix(rows[:, 2], 3) + mix(rows[:, 3], 4)
                 bands.append(mix(key + np.arange(len(rows), dtype=np.uint64)).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()),
+            [ids, pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
              pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_digest", "signature", "bands"])
+            names=["doc_id", "n_shingles", "set_digest", "bands"])
 
 
 def _confirmed(percent: int):
@@ -107,13 +105,6 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                   "confirmed")
 
 
-def _registers_agree(one: str, other: str):
-    """How many of two signatures' registers hold the same value (equal bytes)."""
-    a, b = F.hex(one), F.hex(other)
-    return F.size(F.filter(F.sequence(F.lit(0), F.lit(REGISTERS - 1)),
-                           lambda i: F.substring(a, i * 2 + 1, F.lit(2)) == F.substring(b, i * 2 + 1, F.lit(2))))
-
-
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents linked by 100 * |A and B| >= percent * |A or B|.
 
@@ -150,18 +141,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                .select("band", "a", F.coalesce("component_id", "a").alias("g")))
     mixed = grouped.groupBy("band").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high")
     rest = stored(grouped.join(mixed, "band").select("band", "a", "g")
-                  .join(chosen.select(F.col("doc_id").alias("a"), "n_shingles", "signature"), "a"), "rest")
+                  .join(chosen.select(F.col("doc_id").alias("a"), "n_shingles"), "a"), "rest")
     if not rest.isEmpty():
         x, y = rest.alias("x"), rest.alias("y")
-        # Sets whose sizes differ too much cannot be similar enough.  Signatures estimate the
-        # similarity with a deviation of 0.04, so 0.2 below the threshold loses no link.
+        # Sets whose sizes differ too much cannot be similar enough.  At a similarity of 0.75 two
+        # documents share ten bands on average, and fewer than two with a chance of 8e-5.
         near = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.a") > F.col("y.a"))
                        & (F.col("x.g") != F.col("y.g"))
                        & (100 * F.least("x.n_shingles", "y.n_shingles")
                           >= percent * F.greatest("x.n_shingles", "y.n_shingles")))
-                .select(F.col("x.a").alias("a"), F.col("y.a").alias("b"),
-                        F.col("x.signature").alias("s"), F.col("y.signature").alias("t")).distinct()
-                .where(_registers_agree("s", "t") >= REGISTERS * (percent - 20) // 100)
+                .groupBy(F.col("x.a").alias("a"), F.col("y.a").alias("b")).count().where("count > 1")
                 .select("a", "b").join(shared.where("a <> b").select("a", "b").distinct(), ["a", "b"], "left_anti"))
         groups = stored(connected_components(links.union(_confirm(near, docs, percent))), "groups")
 
