@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from dockflow.session import scratch_path, stored
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keyed state on disk.  Each partition's store is small, so none reserves disk space ahead.
+_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -23,8 +27,9 @@ def _stream_state(spark: SparkSession, content: str, schema, checkpoint: str) ->
     Per digest the state retains the largest doc_id with the place of its row in
     the content table, and how many rows had that digest.  It never expires.
     """
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
+    for key, value in _STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         arrivals = spark.readStream.schema(schema).parquet(content)
         state = arrivals.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
@@ -32,7 +37,11 @@ def _stream_state(spark: SparkSession, content: str, schema, checkpoint: str) ->
         (state.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     held = spark.read.format("statestore").load(checkpoint)
     keep, n = (F.col("value").getField(f) for f in held.schema["value"].dataType.names)
     return held.select(F.col("key.digest").alias("digest"), keep.alias("keep"), n.alias("n"))
