@@ -94,14 +94,14 @@ def _scanned(templates: dict[str, str], min_coverage: float):
                         starts.setdefault((row, t), []).append(place - int(block.first[row]) - offset)
                 for (row, t), shifts in starts.items():
                     words = block.hashes[block.first[row]:block.first[row + 1]]
-                    done = -1
+                    free = 0  # the first word after the last occurrence
                     for shift in sorted(set(shifts)):
-                        if shift <= done:
+                        if shift < free:
                             continue
-                        matched, first, last = aligned(texts[t], words, shift)
+                        matched, first, last = aligned(texts[t], words[free:], shift - free)
                         if matched and matched >= min_coverage * len(texts[t]):
-                            rows.append((ids[block.row + row], names[t], matched / len(texts[t]), first, last))
-                            done = last
+                            rows.append((ids[block.row + row], names[t], matched / len(texts[t]), free + first, free + last))
+                            free += last + 1
             columns = list(zip(*rows)) or [()] * 5
             kinds = [batch.schema.field("doc_id").type, pa.string(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dockflow.llm.components import connected_components
 from dockflow.llm.words import blocks, mix, shingles
@@ -22,6 +23,8 @@ from dockflow.session import stored
 #: similarity of 0.75 two documents share no band with a chance of 5e-6.
 REGISTERS = 128
 BAND = 4
+#: Members of a bucket that all others are compared with when one was not enough.
+HUBS = 16
 
 _SKETCH = "doc_id bigint, n_shingles bigint, set_digest binary, bands array<bigint>"
 
@@ -120,9 +123,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Documents with equal sets form one class, of which only the smallest doc_id
     goes on.  In every band's bucket all classes are first compared with the
-    smallest one.  Only where that leaves a bucket with several groups, members
-    of different groups are compared with each other, so that no proposed link is
-    lost and large groups of copies never become all their pairs.
+    smallest one.  Where that leaves a bucket with several groups, its members are
+    also compared with ``HUBS`` members drawn from it, as far as their groups differ.
+    That is every pair of a bucket with up to so many members, while a larger one
+    never becomes all its pairs; two documents of a real link meet in ten buckets on
+    average, each time with other members.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(_sketches, _SKETCH), "sketches")
@@ -143,15 +148,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     rest = stored(grouped.join(mixed, "band").select("band", "a", "g")
                   .join(chosen.select(F.col("doc_id").alias("a"), "n_shingles"), "a"), "rest")
     if not rest.isEmpty():
-        x, y = rest.alias("x"), rest.alias("y")
-        # Sets whose sizes differ too much cannot be similar enough.  At a similarity of 0.75 two
-        # documents share ten bands on average, and fewer than two with a chance of 8e-5.
-        near = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.a") > F.col("y.a"))
-                       & (F.col("x.g") != F.col("y.g"))
+        order = Window.partitionBy("band").orderBy(F.xxhash64("a"), "a")
+        hubs = rest.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS).drop("place")
+        x, y = rest.alias("x"), hubs.alias("y")
+        # Sets whose sizes differ too much cannot be similar enough.
+        near = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.g") != F.col("y.g"))
                        & (100 * F.least("x.n_shingles", "y.n_shingles")
                           >= percent * F.greatest("x.n_shingles", "y.n_shingles")))
-                .groupBy(F.col("x.a").alias("a"), F.col("y.a").alias("b")).count().where("count > 1")
-                .select("a", "b").join(shared.where("a <> b").select("a", "b").distinct(), ["a", "b"], "left_anti"))
+                .select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b")).distinct()
+                .join(shared.where("a <> b").select("a", "b").distinct(), ["a", "b"], "left_anti"))
         groups = stored(connected_components(links.union(_confirm(near, docs, percent))), "groups")
 
     class_groups = classes.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
