@@ -11,7 +11,8 @@ from dockflow.functions import floor_to_hour, parse_forecast_time
 
 def feed_health_by_station(station_status: DataFrame) -> DataFrame:
     """Per station id: how many status rows it sent and how many of them
-    carry no new information.
+    carry no new information.  A page landed twice counts once.  A hub that
+    sends an entry per terminal repeats itself where terminals report the same time.
 
     ``distinct_reports`` counts distinct report times; ``repeated_reports``
     the rows that repeat an earlier report time (a station that did not
@@ -22,7 +23,8 @@ def feed_health_by_station(station_status: DataFrame) -> DataFrame:
     so a station holding a large share of all rows is reduced map-side.
     """
     reported = F.col("last_reported")
-    return station_status.groupBy("station_id").agg(
+    entries = station_status.dropDuplicates(["snapshot_id", "entry"])
+    return entries.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("status_rows"),
         F.count_distinct(reported).alias("distinct_reports"),
         (F.count(reported) - F.count_distinct(reported)).alias("repeated_reports"),
@@ -64,17 +66,18 @@ def forecast_revision_spread(weather_polls: DataFrame) -> DataFrame:
 
 def station_row_share(station_status: DataFrame) -> DataFrame:
     """Per station id: its status rows, their share of all rows, and the
-    most entries it holds in one poll page.
+    most entries it holds in one poll page.  A page landed twice counts with
+    all its rows, but holds each of its entries once.
 
     A hub station reporting one entry per terminal stands out here, which
     helps size partitions before a refresh.  Both levels aggregate map-side,
     so the hub itself is reduced before any shuffle; the total is a scalar.
     """
     per_page = station_status.groupBy("snapshot_id", "station_id").agg(
-        F.count(F.lit(1)).alias("_entries"))
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct("entry").alias("_entries"))
     total = station_status.select(F.count(F.lit(1))).scalar()
     return (per_page.groupBy("station_id")
-            .agg(F.sum("_entries").alias("status_rows"),
+            .agg(F.sum("_rows").alias("status_rows"),
                  F.max("_entries").alias("max_entries_per_page"))
             .select("station_id", "status_rows",
                     (F.col("status_rows") / total).alias("share_of_rows"),

@@ -14,8 +14,15 @@ from dockflow.operators import ranking as R
 from dockflow.operators import serving as V
 from dockflow.operators.buckets import BucketRange, epoch_seconds, fill_empty_buckets
 from dockflow.plans.inputs import FLAT_FEEDS_SQL, Feeds
+from dockflow.schemas import HOURLY
 from dockflow.session import scratch_path
-from dockflow.sources.tables import DATE_PARTITION, HOURLY_COLUMNS, read_hourly_table, write_hourly_table
+from dockflow.sources.tables import (
+    DATE_PARTITION,
+    HOURLY_COLUMNS,
+    read_hourly_table,
+    read_stored,
+    write_hourly_table,
+)
 
 KEY = "station_keyword"
 VALUE = "avg_available_bikes"
@@ -62,7 +69,7 @@ class Serving:
         start = V.lookback_start(self.now)
         if not self.hourly_path:
             return V.filter_time_range(self.rows, start, self.now)
-        stored = self.spark.read.parquet(self.hourly_path).where(
+        stored = read_stored(self.spark, self.hourly_path, HOURLY, f"{DATE_PARTITION} date").where(
             F.col(DATE_PARTITION).between(F.to_date(start), F.to_date(self.now)))
         rows = V.conform_serving_table(stored.select(*HOURLY_COLUMNS))
         return V.filter_time_range(rows, start, self.now)
@@ -98,24 +105,24 @@ def map_tile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _per_keyword(spark: SparkSession, tables_dir: str, aggregate, name: str) -> DataFrame:
-    rows = Serving(spark, tables_dir).rows.where(F.col(KEY).isNotNull())
-    counts = rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("hourly_rows"))
-    return aggregate(rows, [KEY], VALUE, name).join(counts, KEY).select(KEY, name, "hourly_rows")
+    rows = Serving(spark, tables_dir, store=False).rows.where(F.col(KEY).isNotNull())
+    return rows.groupBy(KEY).agg(aggregate(VALUE).alias(name), F.count(F.lit(1)).alias("hourly_rows"))
 
 
 def mean_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unweighted mean hourly availability per station keyword."""
-    return _per_keyword(spark, tables_dir, R.mean_by, "mean_available_bikes")
+    return _per_keyword(spark, tables_dir, R.mean_of, "mean_available_bikes")
 
 
 def median_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median hourly availability per station keyword."""
-    return _per_keyword(spark, tables_dir, R.exact_median_by, "median_available_bikes")
+    rows = Serving(spark, tables_dir).rows.where(F.col(KEY).isNotNull())
+    return R.exact_median_by(rows, [KEY], VALUE, "median_available_bikes", rows_name="hourly_rows")
 
 
 def approx_median_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median hourly availability per station keyword."""
-    return _per_keyword(spark, tables_dir, R.approx_median_by, "median_available_bikes")
+    return _per_keyword(spark, tables_dir, R.approx_median_of, "median_available_bikes")
 
 
 def top_by_mean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from dockflow.operators import model as M
 from dockflow.plans.hourly import build_station_hourly
 from dockflow.plans.inputs import FLAT_FEEDS_SQL, Feeds
+from dockflow.schemas import PREDICTIONS
 from dockflow.session import scratch_path
 from dockflow.sources import export as X
 from dockflow.sources.models import load_current_model, save_model_version
@@ -67,9 +68,9 @@ def predict_bike_availability(spark: SparkSession, tables_dir: str, out_dir: str
     prediction documents.  Returns the predictions."""
     run = _run_dir(spark, out_dir, "predict")
     hourly = build_station_hourly(spark, tables_dir, run)
-    train_and_save(spark, hourly, f"{run}/models")
-    model = load_current_model(spark, f"{run}/models")
-    predictions = M.score_availability(hourly, model, "error")
+    trained = train_and_save(spark, hourly, f"{run}/models")
+    predictions = (spark.createDataFrame([], PREDICTIONS) if trained is None else
+                   M.score_availability(hourly, load_current_model(spark, f"{run}/models"), "error"))
     path = f"{run}/predictions"
     predictions.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
@@ -98,8 +99,7 @@ def score_skip_invalid(spark: SparkSession, tables_dir: str, out_dir: str | None
     older = hourly.where(F.col("hour") < cutoff)
     model = train_and_save(spark, older, f"{run}/models")
     if model is None:
-        return spark.createDataFrame([], "station_id bigint, station_name string, hour timestamp, "
-                                         "predicted_available_bikes double")
+        return spark.createDataFrame([], PREDICTIONS)
     return M.score_availability(hourly, model, "skip")
 
 
@@ -116,7 +116,10 @@ def forecast_availability(spark: SparkSession, tables_dir: str, out_dir: str | N
     run = _run_dir(spark, out_dir, "forecast")
     feeds = Feeds.read(spark, tables_dir)
     hourly = build_station_hourly(spark, tables_dir, run)
-    train_and_save(spark, hourly, f"{run}/models")
+    trained = train_and_save(spark, hourly, f"{run}/models")
+    if trained is None:
+        return spark.createDataFrame([], "station_id bigint, hour timestamp, temperature double, "
+                                         "predicted_available_bikes double")
     model = load_current_model(spark, f"{run}/models")
     temperatures = M.next_hours_temperature(feeds.weather(), feeds.now())
     forecast = M.forecast_availability(M.station_index(hourly), temperatures, model)

@@ -33,7 +33,7 @@ SELECT station_id, count(*) AS status_rows, count(DISTINCT last_reported) AS dis
        count(*) FILTER (WHERE num_bikes_available IS NULL) AS missing_counts,
        timezone('UTC', min(fetched_at)) AS first_fetched_at,
        timezone('UTC', max(fetched_at)) AS last_fetched_at
-FROM station_status GROUP BY 1
+FROM (SELECT DISTINCT ON (snapshot_id, entry) * FROM station_status) GROUP BY 1
 """
 FORECAST_SPREAD_SQL = FLAT_FEEDS_SQL + """
 , rev AS (
@@ -50,10 +50,10 @@ FROM rev GROUP BY 1
 """
 ROW_SHARE_SQL = """
 WITH per_page AS (
-  SELECT snapshot_id, station_id, count(*) AS entries FROM station_status GROUP BY 1, 2
+  SELECT snapshot_id, station_id, count(*) AS n, count(DISTINCT entry) AS entries FROM station_status GROUP BY 1, 2
 )
-SELECT station_id, sum(entries)::BIGINT AS status_rows,
-       sum(entries) / (SELECT count(*) FROM station_status) AS share_of_rows,
+SELECT station_id, sum(n)::BIGINT AS status_rows,
+       sum(n) / (SELECT count(*) FROM station_status) AS share_of_rows,
        max(entries) AS max_entries_per_page
 FROM per_page GROUP BY 1
 """

@@ -89,5 +89,12 @@ STATION_LISTS = T.StructType([
     ])),
 ])
 
+#: Stored tables, as their jobs write them.
+HOURLY = "station_id bigint, station_name string, hour timestamp, avg_available_bikes double, " \
+         "avg_temperature double, record_count bigint, location string"
+PREDICTIONS = "station_id bigint, station_name string, hour timestamp, predicted_available_bikes double"
+STATUS_READINGS = "station_id bigint, available_bikes bigint, available_docks bigint, timestamp timestamp"
+FORECAST_ROWS = "timestamp timestamp, temperature double"
+
 HOURLY_COLUMNS = ["station_id", "station_name", "hour", "avg_available_bikes",
                   "avg_temperature", "record_count", "location"]

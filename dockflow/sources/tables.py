@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockflow.schemas import HOURLY_COLUMNS, STATION_LISTS, STATION_STATUS, WEATHER_POLLS
+from dockflow.schemas import HOURLY, HOURLY_COLUMNS, STATION_LISTS, STATION_STATUS, WEATHER_POLLS
 
 #: Declared schemas of the landed feed tables, by table name.
 FEED_SCHEMAS: dict[str, StructType] = {
@@ -60,6 +61,29 @@ def with_date_partition(df: DataFrame, time_column: str = "hour", rebalance: boo
     return dated.hint("rebalance", DATE_PARTITION) if rebalance else dated
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``.  Only a missing path counts as
+    "no": any other read error is raised, so it is never taken for an empty table."""
+    try:
+        spark.read.schema("_ int").parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def read_stored(spark: SparkSession, path: str, schema: str, partition: str = "") -> DataFrame:
+    """A stored table with its declared schema; empty if it has no rows or was never written.
+
+    ``partition`` declares the partition column, such as ``date date``.
+    """
+    columns = f"{schema}, {partition}" if partition else schema
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(path)
+
+
 def write_hourly_table(hourly: DataFrame, path: str) -> None:
     """Replace the hourly table at ``path``, partitioned by UTC date of hour."""
     overwrite_table(with_date_partition(hourly), path, (DATE_PARTITION,))
@@ -78,7 +102,7 @@ def overwrite_dates(df: DataFrame, path: str, time_column: str = "hour") -> None
 
 def read_hourly_table(spark: SparkSession, path: str) -> DataFrame:
     """The hourly table written by ``write_hourly_table``, in its own columns."""
-    return spark.read.parquet(path).select(*HOURLY_COLUMNS)
+    return read_stored(spark, path, HOURLY, f"{DATE_PARTITION} date").select(*HOURLY_COLUMNS)
 
 
 def _glob_to_regex(pattern: str) -> str:

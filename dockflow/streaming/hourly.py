@@ -9,11 +9,16 @@ are appended to a change log that the scoring stream follows.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockflow.operators.flatten import flatten_status, flatten_weather
+from dockflow.sources.tables import table_exists
 from dockflow.streaming.feeds import REFRESH_INTERVAL, read_landed_stream
 from dockflow.streaming.incremental import RECOMPUTE_LOCK, refresh_dates, touched_dates
 
@@ -30,10 +35,13 @@ class HourlyTables:
         self.list_version = f"{root}/station_list_version"
 
     def flat(self, spark: SparkSession, feed: str) -> DataFrame | None:
+        """All stored rows of ``feed``, or None before its first row.  Any other read error is raised."""
         path = self.status if feed == "status" else self.weather
         try:
             return spark.read.parquet(path).drop("batch")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
 
@@ -81,10 +89,9 @@ def refresh_all(spark: SparkSession, tables: HourlyTables, snapshot: DataFrame)
 
 
 def _recorded_list_version(spark: SparkSession, tables: HourlyTables):
-    try:
-        row = spark.read.parquet(tables.list_version).first()
-    except Exception:
+    if not table_exists(spark, tables.list_version):
         return None
+    row = spark.read.parquet(tables.list_version).first()
     return None if row is None else row["fetched_at"]
 
 
@@ -105,13 +112,16 @@ def apply_station_list(spark: SparkSession, tables: HourlyTables, snapshot: Data
 def stream_station_hourly(spark: SparkSession, feed: str, source: str, snapshot: DataFrame,
                           root: str, checkpoint: str, once: bool = True,
                           max_files_per_trigger: int | None = None,
-                          list_fetched_at=None) -> StreamingQuery:
+                          list_fetched_at=None,
+                          newest_list: Callable[[], tuple[DataFrame, dt.datetime]] | None = None) -> StreamingQuery:
     """Start the stream of one feed ("status" or "weather") that keeps the
     hourly table under ``root`` current.  Run one per feed.
 
     ``list_fetched_at`` is the fetch time of ``snapshot``; when given and it
     differs from the list the stored table was built with, every date is
-    recomputed before the stream starts.
+    recomputed before the stream starts.  A stream that keeps running should
+    get ``newest_list``, which returns the current list and its fetch time: it
+    is asked before every batch, and a new list recomputes every date.
     """
     tables = HourlyTables(root)
     if list_fetched_at is not None:
@@ -119,7 +129,11 @@ def stream_station_hourly(spark: SparkSession, feed: str, source: str, snapshot:
     stream = read_landed_stream(spark, feed, source, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, tables, snapshot, feed, batch, batch_id)
+        current = snapshot
+        if newest_list is not None:
+            current, fetched_at = newest_list()
+            apply_station_list(spark, tables, current, fetched_at)
+        process_batch(spark, tables, current, feed, batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=REFRESH_INTERVAL)

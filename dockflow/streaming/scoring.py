@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockflow.operators.model import score_availability
 from dockflow.sources import export as X
 from dockflow.sources.models import current_model_path, load_current_model
-from dockflow.sources.tables import HOURLY_COLUMNS, overwrite_dates
+from dockflow.sources.tables import HOURLY_COLUMNS, overwrite_dates, read_hourly_table, table_exists
 from dockflow.streaming.feeds import REFRESH_INTERVAL
 from dockflow.streaming.hourly import HourlyTables
 
@@ -46,9 +46,11 @@ def score_dates(spark: SparkSession, hourly_path: str, dates: list, model_root:
 
 
 def rescore_all(spark: SparkSession, hourly_path: str, model_root: str, predictions_path: str) -> None:
-    """Rescore every date, as after a new model version."""
+    """Rescore every date, as after a new model version, and write all documents again."""
+    version = current_model_path(spark, model_root).rsplit("/", 1)[1]
     dates = [r["date"] for r in spark.read.parquet(hourly_path).select("date").distinct().collect()]
-    score_dates(spark, hourly_path, sorted(dates), model_root, predictions_path)
+    score_dates(spark, hourly_path, sorted(dates), model_root, predictions_path,
+                f"{predictions_path}_bulk/model={version}")
 
 
 def apply_model_version(spark: SparkSession, hourly_path: str, model_root: str,
@@ -57,17 +59,10 @@ def apply_model_version(spark: SparkSession, hourly_path: str, model_root: str,
     stored predictions were made with.  Returns True when it rescored."""
     current = current_model_path(spark, model_root)
     marker = f"{predictions_path}_model"
-    try:
-        recorded = spark.read.parquet(marker).first()["path"]
-    except Exception:
-        recorded = None
+    recorded = spark.read.parquet(marker).first()["path"] if table_exists(spark, marker) else None
     if recorded == current:
         return False
-    try:
-        has_hourly = not spark.read.parquet(hourly_path).isEmpty()
-    except Exception:
-        has_hourly = False
-    if has_hourly and recorded is not None:
+    if recorded is not None and not read_hourly_table(spark, hourly_path).isEmpty():
         rescore_all(spark, hourly_path, model_root, predictions_path)
     spark.createDataFrame([(current,)], "path string").write.mode("overwrite").parquet(marker)
     return recorded is not None
@@ -78,13 +73,14 @@ def stream_score(spark: SparkSession, root: str, model_root: str, predictions_pa
     """Start the stream that scores the dates the hourly change log names.
 
     A model version newer than the one the stored predictions used is
-    applied to every date first.
+    applied to every date first, at the start and before every batch.
     """
     tables = HourlyTables(root)
     apply_model_version(spark, tables.hourly, model_root, predictions_path)
     changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(tables.changes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        apply_model_version(spark, tables.hourly, model_root, predictions_path)
         dates = sorted(r["date"] for r in batch.select("date").distinct().collect())
         score_dates(spark, tables.hourly, dates, model_root, predictions_path,
                     f"{predictions_path}_bulk/batch={batch_id}")

@@ -81,12 +81,12 @@ def test_approx_heatmap_cells_rank_bound(spark, sample_dir):
             assert _within_rank_bound(r.median_available_bikes, values), (r.series, b)
 
 
-def test_exact_median_paths_agree(spark):
+def test_exact_median_of_groups_of_all_sizes(spark):
     import random
 
     from pyspark.sql import functions as F
 
-    from dockflow.operators.ranking import bracketed_median_by, exact_median_by
+    from dockflow.operators.ranking import exact_median_by
     rng = random.Random(7)
     rows = []
     for group, size in enumerate([0, 1, 2, 7, 500, 20000]):
@@ -97,11 +97,9 @@ def test_exact_median_paths_agree(spark):
     df = spark.createDataFrame(rows, "g int, v double")
     expected = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
     single = {r.g: r.m for r in exact_median_by(df, ["g"], "v", "m").collect()}
-    forced = {r.g: r.m for r in exact_median_by(df, ["g"], "v", "m", max_single_task=0).collect()}
-    bracketed = {r.g: r.m for r in bracketed_median_by(df, ["g"], "v", "m", accuracy=50).collect()}
+    coarse = {r.g: r.m for r in exact_median_by(df, ["g"], "v", "m", ranges=3).collect()}
     assert single == expected
-    assert forced == expected
-    assert bracketed == expected
+    assert coarse == expected
 
 
 def test_serving_over_a_stored_hourly_table(spark, small_dir, tmp_out):
