@@ -23,8 +23,6 @@ from dockflow.session import stored
 #: similarity of 0.75 two documents share no band with a chance of 5e-6.
 REGISTERS = 128
 BAND = 4
-#: Members of a bucket that all others are compared with when one was not enough.
-HUBS = 16
 
 _SKETCH = "doc_id bigint, n_shingles bigint, set_digest binary, bands array<bigint>"
 
@@ -81,6 +79,15 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "set_digest", "bands"])
 
 
+def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in blocks(batch.column("text")):
+            found = [np.unique(shingles(block.hashes[a:b])).view(np.int64) for _, a, b in block.rows()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(block.row, len(found)), pa.array(found, pa.list_(pa.int64()))],
+                names=["doc_id", "shingles"])
+
+
 def _confirmed(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -108,6 +115,33 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                   "confirmed")
 
 
+def _across_groups(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Every pair (a, b) of ``members`` (doc_id, g) from different groups g that can be similar enough.
+
+    Of a set's n shingles, all but the (similarity * n - 1) most frequent ones form
+    its prefix.  Two sets that are similar enough share a shingle of both prefixes,
+    so no link is missed, while passages that many documents share stay outside.
+    """
+    texts = docs.join(members, "doc_id").dropDuplicates(["doc_id"])
+    rows = stored(texts.select("doc_id", "text").mapInArrow(_shingle_lists, "doc_id bigint, shingles array<bigint>")
+                  .select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "shingles")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle"))
+    outside = F.ceil(F.col("n") * percent / 100) - 1
+    prefixes = stored(rows.join(common, "shingle").withColumn("rank", rank).where(F.col("rank") > outside)
+                      .join(members, "doc_id").select("shingle", "doc_id", "n", "rank", "g"), "prefixes")
+    # The largest group of a shingle need not be compared with itself.
+    largest = (prefixes.groupBy("shingle", "g").count().groupBy("shingle")
+               .agg(F.max_by("g", F.struct("count", "g")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").drop("groups"))
+    mixed = stored(prefixes.join(largest, "shingle"), "mixed")
+    x, y = mixed.where("g <> largest").alias("x"), mixed.alias("y")
+    # The rarest shingle that two sets share and all more frequent ones must be enough for the similarity.
+    enough = F.least("x.rank", "y.rank") * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.g") != F.col("y.g")) & enough)
+            .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents linked by 100 * |A and B| >= percent * |A or B|.
 
@@ -122,12 +156,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     rows with the same text agree in every column.  An empty table gives no rows.
 
     Documents with equal sets form one class, of which only the smallest doc_id
-    goes on.  In every band's bucket all classes are first compared with the
-    smallest one.  Where that leaves a bucket with several groups, its members are
-    also compared with ``HUBS`` members drawn from it, as far as their groups differ.
-    That is every pair of a bucket with up to so many members, while a larger one
-    never becomes all its pairs; two documents of a real link meet in ten buckets on
-    average, each time with other members.
+    goes on.  In every band's bucket all classes are compared with the smallest one.
+    Where that leaves a bucket with several groups, its members are joined exactly, by
+    the rarest shingles of their sets, as far as their groups differ.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(_sketches, _SKETCH), "sketches")
@@ -145,19 +176,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     grouped = (shared.join(groups.withColumnRenamed("id", "a"), "a", "left")
                .select("band", "a", F.coalesce("component_id", "a").alias("g")))
     mixed = grouped.groupBy("band").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high")
-    rest = stored(grouped.join(mixed, "band").select("band", "a", "g")
-                  .join(chosen.select(F.col("doc_id").alias("a"), "n_shingles"), "a"), "rest")
+    rest = stored(grouped.join(mixed, "band").select(F.col("a").alias("doc_id"), "g").distinct(), "rest")
     if not rest.isEmpty():
-        order = Window.partitionBy("band").orderBy(F.xxhash64("a"), "a")
-        hubs = rest.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS).drop("place")
-        x, y = rest.alias("x"), hubs.alias("y")
-        # Sets whose sizes differ too much cannot be similar enough.
-        near = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.g") != F.col("y.g"))
-                       & (100 * F.least("x.n_shingles", "y.n_shingles")
-                          >= percent * F.greatest("x.n_shingles", "y.n_shingles")))
-                .select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b")).distinct()
-                .join(shared.where("a <> b").select("a", "b").distinct(), ["a", "b"], "left_anti"))
-        groups = stored(connected_components(links.union(_confirm(near, docs, percent))), "groups")
+        groups = stored(connected_components(links.union(_confirm(_across_groups(rest, docs, percent), docs, percent))),
+                        "groups")
 
     class_groups = classes.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
         "set_digest", F.coalesce("component_id", "class_id").alias("component_id"))
