@@ -59,7 +59,7 @@ def usable_training_rows(hourly: DataFrame) -> DataFrame:
 def training_features(hourly: DataFrame) -> DataFrame:
     """The training view: temperature and station index as features, mean
     bikes as label, for every usable hourly row."""
-    index = F.broadcast(station_index(hourly).select("station_id", "station_index"))
+    index = station_index(hourly).select("station_id", "station_index")
     return usable_training_rows(hourly).join(index, "station_id").select(
         "station_id", "station_name", "hour",
         F.col("avg_temperature").alias("temperature"),
