@@ -2,10 +2,12 @@
 
 import datetime as dt
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from dockflow.functions import snapshot_file_name
+from dockflow.operators.flatten import flatten_status
 from dockflow.plans import hourly as H
 from dockflow.plans import refresh as P
 from dockflow.plans.inputs import Feeds
@@ -58,6 +60,37 @@ def test_status_documents_round_trip(spark, small_dir, tmp_out):
     assert again.count() == len(expected)
 
 
+def test_status_pages_keep_each_entry_once_and_are_replaced(spark, tmp_out):
+    schema = ("snapshot_id bigint, fetched_at timestamp, entry int, station_id bigint, num_bikes_available bigint, "
+              "num_docks_available bigint, last_reported bigint, is_installed bigint, is_renting bigint, "
+              "is_returning bigint")
+
+    def land(*rows):
+        at = dt.datetime(2026, 2, 2, 0, 10)
+        status = spark.createDataFrame([(page, at, entry, 7, bikes, 1, 5, 1, 1, 1) for page, entry, bikes in rows], schema)
+        L.append_landing(spark, L.status_snapshots(status), f"{tmp_out}/pages", f"{tmp_out}/staging", "snapshot_id")
+        return {r.snapshot_id: [s["num_bikes_available"] for s in json.loads(r.body)["data"]["stations"]]
+                for r in spark.read.parquet(f"{tmp_out}/pages").collect()}
+
+    # One station with two terminals; page 1 comes twice, and its second entry once more with another count.
+    assert land((1, 1, 4), (1, 0, None), (1, 1, 4), (1, 0, None), (1, 1, 9), (2, 0, 3)) == {1: [None, 4], 2: [3]}
+    assert land((1, 0, 8), (3, 0, 6)) == {1: [8], 2: [3], 3: [6]}
+
+
+def test_format_landed_documents_equals_the_flat_feeds(spark, small_dir, tmp_out):
+    none = P.format_landed_documents(spark, f"{tmp_out}/landing", f"{tmp_out}/weather", f"{tmp_out}/status")
+    assert none.count() == 0
+    for land in (P.land_weather, P.land_status, P.land_station_list):
+        land(spark, small_dir, f"{tmp_out}/landing")
+    P.format_landed_documents(spark, f"{tmp_out}/landing", f"{tmp_out}/weather", f"{tmp_out}/status")
+    feeds = Feeds.read(spark, small_dir)
+    once = feeds.station_status.dropDuplicates(["snapshot_id", "entry"])
+    for expected, name, columns in ((feeds.weather(), "weather", P.WEATHER_TABLE_COLUMNS),
+                                    (flatten_status(once), "status", P.STATUS_TABLE_COLUMNS)):
+        written = spark.read.parquet(f"{tmp_out}/{name}").select(columns)
+        assert Counter(written.collect()) == Counter(expected.select(columns).collect())
+
+
 def test_station_list_document_holds_newest_fetch_in_order(spark, small_dir, tmp_out):
     doc = P.land_station_list(spark, small_dir, tmp_out).collect()
     assert len(doc) == 1
