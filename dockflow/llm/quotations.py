@@ -13,11 +13,12 @@ _MARKS = r"^(?:[ \t]*>)+[ \t]?"
 _MESSAGE = ["conv_id", "turn"]
 
 
-def _passages(messages: DataFrame) -> DataFrame:
+def _passages(messages: DataFrame, pieces: bool = False) -> DataFrame:
     """conv_id, turn, level and passage: each run of lines of one quote level, up to a blank line.
 
     level 0 is the message's own text.  A passage is the hash of its lower-cased
-    words, so a client that wraps lines anew does not change it.
+    words, so a client that wraps lines anew does not change it.  With ``pieces``
+    there is a row for each of its lines and sentences, as piece.
     """
     lines = messages.select(*_MESSAGE, F.posexplode(F.split("text", "\r?\n")).alias("line", "content"))
     marks = F.regexp_extract("content", _MARKS, 0)
@@ -25,17 +26,33 @@ def _passages(messages: DataFrame) -> DataFrame:
              .withColumn("content", F.lower(F.trim(F.regexp_replace("content", _MARKS, ""))))
              .where("content <> ''").distinct())
     run = F.col("line") - F.row_number().over(Window.partitionBy(*_MESSAGE, "level").orderBy("line", "content"))
-    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line", "content"))), lambda x: x["content"]), " ")
-    return (lines.withColumn("run", run).groupBy(*_MESSAGE, "level", "run")
-            .agg(F.xxhash64(F.regexp_replace(joined, r"\s+", " ")).alias("passage")).drop("run"))
+    contents = F.transform(F.array_sort(F.collect_list(F.struct("line", "content"))), lambda x: x["content"])
+    words = F.regexp_replace(F.array_join(contents, " "), r"\s+", " ")
+    parts = [F.transform(contents, lambda line: F.regexp_replace(line, r"\s+", " ")).alias("lines"),
+             F.split(words, r"(?<=[.!?]) ").alias("sentences")] if pieces else []
+    found = (lines.withColumn("run", run).groupBy(*_MESSAGE, "level", "run")
+             .agg(F.xxhash64(words).alias("passage"), *parts))
+    if pieces:
+        found = found.withColumn("piece", F.explode(F.array_union("lines", "sentences"))).drop("lines", "sentences")
+    return found.drop("run")
+
+
+def _partly_quoted(messages: DataFrame, missing: DataFrame) -> DataFrame:
+    """``missing`` quoted passages with the first message that has their longest known line or sentence as own text."""
+    pieces = stored(_passages(messages.join(missing, "conv_id", "left_semi"), pieces=True), "pieces")
+    origins = pieces.where("level = 0").groupBy("conv_id", "piece").agg(F.min("turn").alias("origin"))
+    passage = [*_MESSAGE, "level", "passage"]
+    return (pieces.join(missing, passage, "left_semi").join(origins, ["conv_id", "piece"]).where("origin < turn")
+            .groupBy(*passage).agg(F.max_by("origin", F.struct(F.length("piece"), "origin")).alias("origin")))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Order messages by reply and take the quotes out of them.
 
     ``messages`` has conv_id, turn and text.  A quoted passage belongs to the first
-    message of the conversation that has it as its own text.  A message replies to
-    the latest earlier message that it quotes at the lowest level found.
+    message of the conversation that has it as its own text; if none has, to the first
+    that has its longest known line or sentence.  A message replies to the latest
+    earlier message that it quotes at the lowest level found.
 
     Returns a row for each row of ``messages``: conv_id, turn, parent (the turn
     replied to; null without a known quote), root (first message of its thread),
@@ -49,8 +66,12 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     known = messages.select(*_MESSAGE, "text").where("conv_id IS NOT NULL AND turn IS NOT NULL")
     passages = stored(_passages(known), "passages")
     origins = (passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("origin")))
-    quoted = (passages.where("level > 0").join(origins, ["conv_id", "passage"]).where("origin < turn")
-              .groupBy(*_MESSAGE).agg(F.min(F.struct("level", -F.col("origin"))).alias("nearest"))
+    quotes = stored(passages.where("level > 0").join(origins, ["conv_id", "passage"], "left")
+                    .withColumn("origin", F.when(F.col("origin") < F.col("turn"), F.col("origin"))), "quotes")
+    whole, missing = quotes.where("origin IS NOT NULL"), quotes.where("origin IS NULL").drop("origin")
+    if not missing.isEmpty():
+        whole = whole.unionByName(_partly_quoted(known, missing))
+    quoted = (whole.groupBy(*_MESSAGE).agg(F.min(F.struct("level", -F.col("origin"))).alias("nearest"))
               .select(*_MESSAGE, (-F.col("nearest.col2")).alias("parent")))
     links = stored(quoted.withColumns({"root": F.col("parent"), "depth": F.lit(1).cast("long")}), "replies")
     parents = links.select(*_MESSAGE, "parent")

@@ -53,3 +53,13 @@ def test_quotations(spark):
         (1, 3): (1, 0, 2, "Good."), (1, 4): (0, 0, 1, "Too late"), (1, 5): (None, 5, 0, None), (1, 6): (None, 6, 0, ""),
         (2, 0): (None, 0, 0, "elsewhere"), (None, 1): (None, 1, 0, "")}
     assert link_quotations(messages.limit(0)).collect() == []
+
+
+def test_quotations_of_single_lines_and_sentences(spark):
+    # Made-up messages.
+    rows = [(1, 0, "Other news."), (1, 1, "The red door is\nopen at nine. The blue\none stays shut."),
+            (1, 2, "> open at nine. The blue\nGood."), (1, 3, "> The red door\n> is open at nine.\nThanks."),
+            (1, 4, "> The red door is\nSince when?\n> open at nine. The blue\nFine."), (1, 5, "> never said\nNo.")]
+    messages = spark.createDataFrame(rows, "conv_id bigint, turn bigint, text string")
+    got = {r.turn: r.parent for r in link_quotations(messages).collect()}
+    assert got == {0: None, 1: None, 2: 1, 3: 1, 4: 1, 5: None}
