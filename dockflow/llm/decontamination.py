@@ -107,7 +107,8 @@ def _confirmed(docs: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFram
     """Per document with confirmed hits: n_hit, items and hit_spans."""
     keys = ["doc_id", "text_key"]
     places = hits.groupBy(*keys).agg(F.collect_list(F.struct("pos", "length")).alias("places"))
-    texts = docs.join(places, keys).dropDuplicates(keys)
+    same = F.expr("a.doc_id <=> b.doc_id AND a.text_key = b.text_key")
+    texts = docs.alias("a").join(places.alias("b"), same).select("a.*", "places").dropDuplicates(keys)
     # Stored, as each text would otherwise be split anew for every place in it.
     passages = (stored(texts.select(*keys, "places", _words(F.col("text")).alias("words")), "words")
                 .select(*keys, F.explode(F.transform("places", lambda p: F.struct(
@@ -125,7 +126,8 @@ def _confirmed(docs: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFram
         lambda a, x: F.struct(F.greatest(a["last"], x["last"]).alias("last"),
                               (a["n"] + F.greatest(F.lit(0), x["last"] - F.greatest(a["last"], x["first"] - 1)))
                               .alias("n")))
-    return spans.select(*keys, reach["n"].alias("n_hit"), F.col("s").alias("hit_spans")).join(items, keys, "left")
+    hit = spans.select(*keys, reach["n"].alias("n_hit"), F.col("s").alias("hit_spans"))
+    return hit.alias("a").join(items.alias("b"), same, "left").select("a.*", "items")
 
 
 def _report(counted: DataFrame, found: DataFrame | None, keys: list[str]) -> DataFrame:

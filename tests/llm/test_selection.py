@@ -49,6 +49,15 @@ def test_contamination_equals_brute_force(spark):
     assert drop_contaminated(docs, benchmark).columns == docs.columns
 
 
+def test_contamination_of_a_row_without_doc_id(spark):
+    item = "nine of ten words here are enough to be found again"
+    docs = spark.createDataFrame([(None, f"so {item} today", "en", "s"), (1, "clean text only", "en", "s")], DOCS)
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    got = {r.doc_id: (r.n_items, r.contaminated) for r in contamination(docs, benchmark).collect()}
+    assert got == {None: (1, True), 1: (0, False)}
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [1]
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     draw = random.Random(3)
