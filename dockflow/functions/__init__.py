@@ -5,6 +5,7 @@ from dockflow.functions.columns import (
     document_id,
     epoch_seconds_to_timestamp,
     floor_to_hour,
+    floor_to_poll,
     iso_hour_text,
     location_text,
     parse_forecast_time,
@@ -17,6 +18,7 @@ __all__ = [
     "document_id",
     "epoch_seconds_to_timestamp",
     "floor_to_hour",
+    "floor_to_poll",
     "iso_hour_text",
     "location_text",
     "parse_forecast_time",

@@ -54,6 +54,11 @@ def floor_to_hour(ts: Column | str) -> Column:
     return F.date_trunc("hour", _col(ts))
 
 
+def floor_to_poll(ts: Column | str) -> Column:
+    """The timestamp floored to ten minutes, the interval at which feeds are polled."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 600) * 600)
+
+
 def location_text(latitude: Column | str, longitude: Column | str) -> Column:
     """Latitude and longitude joined by ',', nulls skipped, '' when both null.
 
