@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions import floor_to_hour, parse_forecast_time
+from dockflow.functions import epoch_seconds_to_timestamp, floor_to_hour, parse_forecast_time
 
 
 def feed_health_by_station(station_status: DataFrame) -> DataFrame:
@@ -82,3 +82,22 @@ def station_row_share(station_status: DataFrame) -> DataFrame:
             .select("station_id", "status_rows",
                     (F.col("status_rows") / total).alias("share_of_rows"),
                     "max_entries_per_page"))
+
+
+def clean_status_readings(station_status: DataFrame) -> DataFrame:
+    """One row per distinct report of a station, with the reason why it is of no use, if any.
+
+    Reports are the same if station, report time and both counts are, null being one
+    value, so a report repeated in later polls or by a page landed twice is one row.
+    Values are never corrected.  ``reject_reason`` is 'no_report_time' for a missing
+    or zero report time, else 'no_bike_count' for a missing bike count, else null.
+    """
+    report = ["station_id", "last_reported", "num_bikes_available", "num_docks_available"]
+    reason = (F.when(F.coalesce("last_reported", F.lit(0)) == 0, "no_report_time")
+              .when(F.col("num_bikes_available").isNull(), "no_bike_count"))
+    return (station_status.groupBy(*report)
+            .agg(F.min("fetched_at").alias("first_fetched_at"), F.count_distinct("snapshot_id").alias("pages"))
+            .select("station_id", epoch_seconds_to_timestamp("last_reported").alias("timestamp"),
+                    F.col("num_bikes_available").alias("available_bikes"),
+                    F.col("num_docks_available").alias("available_docks"), "first_fetched_at", "pages",
+                    reason.alias("reject_reason")))

@@ -19,8 +19,10 @@ from dockflow.session import scratch_path
 from dockflow.sources.tables import (
     DATE_PARTITION,
     HOURLY_COLUMNS,
+    overwrite_table,
     read_hourly_table,
     read_stored,
+    scan_table,
     write_hourly_table,
 )
 
@@ -244,6 +246,46 @@ def availability_weather_full_range(spark: SparkSession, tables_dir: str) -> Dat
     return _line_panel(rows, BucketRange.over(rows))
 
 
+def availability_weather_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, how strongly its hourly availability moves with temperature, from -1 to 1."""
+    hourly = Feeds.read(spark, tables_dir).hourly()
+    # A station listed under two names has the same means in both rows.
+    once = hourly.groupBy("station_id", "hour").agg(F.min(VALUE).alias(VALUE), F.min("avg_temperature").alias("avg_temperature"))
+    return R.correlation_by(once, ["station_id"], VALUE, "avg_temperature").withColumnRenamed("rows", "hours")
+
+
+def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fill all four panels for the default range from one stored hourly table.
+
+    Each panel is written to a table of its own, named ``map``, ``bars``, ``lines``
+    and ``heatmap``.  Returns every value shown: panel, station_id (map only), series,
+    is_other, bucket_start, measure ('bikes' or 'temperature') and value.
+    """
+    run = out_dir or scratch_path(spark, "dashboard")
+    s = Serving(spark, tables_dir, run)
+    recent, buckets = s.last_24h(), s.default_buckets()
+    panels = {
+        "map": V.map_points(V.filter_bounding_box(recent)),
+        "bars": _series_panel(recent, buckets, R.mean_by, "mean_available_bikes"),
+        "lines": _line_panel(recent, buckets),
+        "heatmap": _series_panel(recent, buckets, R.exact_median_by, "median_available_bikes"),
+    }
+    for name, panel in panels.items():
+        overwrite_table(panel, f"{run}/{name}")
+        panels[name] = scan_table(spark, f"{run}/{name}", panel.schema)
+
+    def shown(panel: str, value: str, measure: str = "bikes", station="CAST(NULL AS bigint)",
+              series="series", is_other="is_other", bucket="bucket_start") -> DataFrame:
+        return panels[panel].selectExpr(
+            f"'{panel}' AS panel", f"{station} AS station_id", f"{series} AS series", f"{is_other} AS is_other",
+            f"{bucket} AS bucket_start", f"'{measure}' AS measure", f"CAST({value} AS double) AS value")
+    lines = {"series": "CAST(NULL AS string)", "is_other": "false"}
+    return (shown("map", VALUE, station="station_id", series="station_name", is_other="false", bucket="hour")
+            .union(shown("bars", "mean_available_bikes")).union(shown("lines", "mean_available_bikes", **lines))
+            .union(shown("lines", "mean_temperature", "temperature", **lines))
+            .union(shown("heatmap", "median_available_bikes")))
+
+
 # --- DuckDB statements of the panel tables, over the landed tables -----------
 # The hourly table is stated by eager aggregation here (its plain join form
 # is checked on its own); the serving table follows the serving types.
@@ -419,3 +461,12 @@ MEDIAN_HEATMAP_LAST_24H_SQL = _series_sql("last24", _DEFAULT_RANGE_SQL, _MEDIAN,
 MEDIAN_HEATMAP_FULL_RANGE_SQL = _series_sql("serving", _FULL_RANGE_SQL, _MEDIAN, "median_available_bikes")
 AVAILABILITY_WEATHER_LAST_24H_SQL = _line_sql("last24", _DEFAULT_RANGE_SQL)
 AVAILABILITY_WEATHER_FULL_RANGE_SQL = _line_sql("serving", _FULL_RANGE_SQL)
+AVAILABILITY_WEATHER_CORRELATION_SQL = _SERVING_SQL + """
+, once AS (
+  SELECT DISTINCT station_id, hour, avg_available_bikes AS b, avg_temperature AS t FROM hourly
+  WHERE avg_available_bikes IS NOT NULL AND avg_temperature IS NOT NULL
+)
+SELECT station_id, count(*) AS hours,
+       CASE WHEN max(b) - min(b) >= 1e-9 AND max(t) - min(t) >= 1e-9 THEN corr(b, t) END AS correlation
+FROM once GROUP BY 1
+"""

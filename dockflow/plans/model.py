@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockflow.operators import model as M
+from dockflow.operators import replay as Y
 from dockflow.plans.hourly import build_station_hourly
 from dockflow.plans.inputs import FLAT_FEEDS_SQL, Feeds
 from dockflow.schemas import PREDICTIONS
 from dockflow.session import scratch_path
 from dockflow.sources import export as X
 from dockflow.sources.models import load_current_model, save_model_version
+from dockflow.sources.tables import overwrite_table, scan_table
 
 MODEL_SUMMARY_SCHEMA = T.StructType([
     T.StructField("intercept", T.DoubleType()),
@@ -137,6 +139,22 @@ def check_model_inputs(spark: SparkSession, tables_dir: str, out_dir: str | None
     return M.model_input_check(hourly)
 
 
+def replay_model_schedule(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the schedule of a model fitted daily at noon: how wrong each version was on its day.
+
+    Writes the versions to ``daily_models`` and, from those alone, the predictions of
+    every day to ``daily_predictions``.
+    """
+    run = _run_dir(spark, out_dir, "replay")
+    hourly = build_station_hourly(spark, tables_dir, run)
+    models = Y.daily_models(hourly)
+    overwrite_table(models, f"{run}/daily_models")
+    saved = scan_table(spark, f"{run}/daily_models", models.schema)
+    predictions = Y.score_days(hourly, saved)
+    overwrite_table(predictions, f"{run}/daily_predictions")
+    return Y.version_errors(scan_table(spark, f"{run}/daily_predictions", predictions.schema), saved)
+
+
 # --- DuckDB statements ---------------------------------------------------------
 _HOURLY_SQL = FLAT_FEEDS_SQL + """
 , sh AS (

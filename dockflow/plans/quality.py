@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators import quality as Q
 from dockflow.plans.inputs import FLAT_FEEDS_SQL, Feeds
+from dockflow.session import scratch_path, stored
+from dockflow.sources.tables import overwrite_table, scan_table
 
 
 def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +25,25 @@ def row_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.station_row_share(Feeds.read(spark, tables_dir).station_status)
 
 
+def clean_status_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The distinct station reports: clean ones written to ``clean``, the others with
+    their reason to ``quarantine``, both replacing what was there.  Returns both."""
+    run = out_dir or scratch_path(spark, "readings")
+    reports = stored(Q.clean_status_readings(Feeds.read(spark, tables_dir).station_status), "reports")
+    overwrite_table(reports.where("reject_reason IS NULL"), f"{run}/clean")
+    overwrite_table(reports.where("reject_reason IS NOT NULL"), f"{run}/quarantine")
+    return scan_table(spark, f"{run}/clean", reports.schema).union(scan_table(spark, f"{run}/quarantine", reports.schema))
+
+
 # --- DuckDB statements ---------------------------------------------------------
+CLEAN_READINGS_SQL = """
+SELECT station_id, make_timestamp(last_reported * 1000000) AS "timestamp", num_bikes_available AS available_bikes,
+       num_docks_available AS available_docks, timezone('UTC', min(fetched_at)) AS first_fetched_at,
+       count(DISTINCT snapshot_id) AS pages,
+       CASE WHEN last_reported IS NULL OR last_reported = 0 THEN 'no_report_time'
+            WHEN num_bikes_available IS NULL THEN 'no_bike_count' END AS reject_reason
+FROM station_status GROUP BY station_id, last_reported, num_bikes_available, num_docks_available
+"""
 FEED_HEALTH_SQL = """
 SELECT station_id, count(*) AS status_rows, count(DISTINCT last_reported) AS distinct_reports,
        count(last_reported) - count(DISTINCT last_reported) AS repeated_reports,

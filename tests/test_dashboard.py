@@ -1,9 +1,14 @@
 """Dashboard panel tables against DuckDB statements, plus median rank bounds."""
 
 import math
+import random
+import statistics
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from dockflow.operators import ranking as R
 from dockflow.plans import dashboard as P
 from tests.compare import assert_matches_sql, duck
 
@@ -25,6 +30,7 @@ CASES = [
     (P.median_heatmap_full_range, P.MEDIAN_HEATMAP_FULL_RANGE_SQL),
     (P.availability_weather_last_24h, P.AVAILABILITY_WEATHER_LAST_24H_SQL),
     (P.availability_weather_full_range, P.AVAILABILITY_WEATHER_FULL_RANGE_SQL),
+    (P.availability_weather_correlation, P.AVAILABILITY_WEATHER_CORRELATION_SQL),
 ]
 
 
@@ -112,3 +118,38 @@ def test_serving_over_a_stored_hourly_table(spark, small_dir, tmp_out):
     stored = P.Serving.from_table(spark, f"{tmp_out}/hourly", now)
     built = P.Serving(spark, small_dir)
     assert sorted(map(tuple, stored.last_24h().collect())) == sorted(map(tuple, built.last_24h().collect()))
+
+
+def test_correlation_of_constant_few_and_rescaled_values(spark):
+    draw = random.Random(3)
+    pairs = [("x", draw.random() * 9, 1e6 + draw.random()) for _ in range(50)]
+    rows = pairs + [("one", 1.0, 2.0), ("flat", 1.0, 2.0), ("flat", 1.0 + 1e-12, 3.0), ("half", None, 1.0), ("line", 1.0, 5.0), ("line", 2.0, 3.0)]
+    table = spark.createDataFrame(rows, "k string, a double, b double")
+    got = {r.k: r for r in R.correlation_by(table, ["k"], "a", "b").collect()}
+    assert {k: r.rows for k, r in got.items()} == {"x": 50, "one": 1, "flat": 2, "line": 2}
+    assert got["one"].correlation is got["flat"].correlation is None and got["line"].correlation == pytest.approx(-1)
+    assert got["x"].correlation == pytest.approx(statistics.correlation([p[1] for p in pairs], [p[2] - 1e6 for p in pairs]))
+    scaled = R.correlation_by(table.withColumn("b", F.col("b") * 1.8 + 32), ["k"], "a", "b").where("k = 'x'").first()
+    assert scaled.correlation == pytest.approx(got["x"].correlation)
+
+
+def test_all_panels_from_one_stored_table(spark, small_dir, tmp_out):
+    shown = P.refresh_dashboard(spark, small_dir, tmp_out)
+    assert shown.columns == ["panel", "station_id", "series", "is_other", "bucket_start", "measure", "value"]
+    got = defaultdict(Counter)
+    for r in shown.collect():
+        got[r.panel][tuple(r[1:])] += 1
+    want = {
+        "map": [(r.station_id, r.station_name, False, r.hour, "bikes", r.avg_available_bikes) for r in P.map_points(spark, small_dir).collect()],
+        "bars": [(None, r.series, r.is_other, r.bucket_start, "bikes", r.mean_available_bikes)
+                 for r in P.top_series_last_24h(spark, small_dir).collect()],
+        "lines": [(None, None, False, r.bucket_start, m, v) for r in P.availability_weather_last_24h(spark, small_dir).collect()
+                  for m, v in (("bikes", r.mean_available_bikes), ("temperature", r.mean_temperature))],
+        "heatmap": [(None, r.series, r.is_other, r.bucket_start, "bikes", r.median_available_bikes)
+                    for r in P.median_heatmap_last_24h(spark, small_dir).collect()],
+    }
+
+    def rounded(rows):
+        return Counter((*r[:-1], None if r[-1] is None else round(r[-1], 6)) for r in rows)
+    assert {panel: rounded(rows.elements()) for panel, rows in got.items()} == {panel: rounded(rows) for panel, rows in want.items()}
+    assert spark.read.parquet(f"{tmp_out}/heatmap").count() == len(want["heatmap"])

@@ -12,7 +12,7 @@ from dockflow.plans import hourly as H
 from dockflow.plans import refresh as P
 from dockflow.plans.inputs import Feeds
 from dockflow.sources import landing as L
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 def test_snapshot_file_name(spark):
@@ -216,3 +216,31 @@ def test_format_raw_documents_routes_by_content(spark, tmp_out):
     weather = sorted((r.timestamp, r.temperature) for r in spark.read.parquet(f"{tmp_out}/weather").collect()
                      if r.timestamp is not None)
     assert weather == [(dt.datetime(2025, 3, 10, 8), 10.0), (dt.datetime(2025, 3, 10, 9), 12.0)]
+
+
+def _rows_by_file_name(spark, run):
+    """Everything that a refresh leaves: its documents, tables and export, without the order of rows."""
+    tables = {name: Counter(spark.read.parquet(f"{run}/{name}").collect()) for name in (
+        "landing/weather_snapshots", "landing/status_snapshots", "landing/station_info", "weather", "status", "stations", "hourly")}
+    return tables | {"export": Counter(r.value for r in spark.read.text(f"{run}/hourly_bulk").collect())}
+
+
+def test_refresh_from_landing_reads_documents_only_and_can_run_again(spark, small_dir, tmp_out):
+    hourly = P.refresh_from_landing(spark, small_dir, tmp_out)
+    assert_matches_sql(hourly, small_dir, P.REFRESH_FROM_LANDING_SQL)
+    first = _rows_by_file_name(spark, tmp_out)
+    assert all(first.values())
+    P.refresh_from_landing(spark, small_dir, tmp_out)
+    assert _rows_by_file_name(spark, tmp_out) == first
+    P.rebuild_from_documents(spark, f"{tmp_out}/landing", f"{tmp_out}/elsewhere")
+    again = Counter(spark.read.parquet(f"{tmp_out}/elsewhere/hourly").collect())
+    assert again == first["hourly"]
+
+
+def test_feeds_are_told_by_name_and_content(spark):
+    bodies = [("station_info.json", '{"data": {"stations": [{"station_id": 1, "name": "A", "lat": 1.5}]}}'),
+              ("a.json", '{"data": {"stations": [{"station_id": 2}]}}'), ("b.json", '{"hourly": {"time": []}}'),
+              ("c.json", '{"hourly": null, "latitude": 1.0}'), ("d.json", "{}")]
+    routed = L.route_landed(L.parse_raw_documents(spark.createDataFrame(bodies, "file_name string, body string")))
+    assert [r.feed for r in routed.orderBy("file_name").collect()] == ["status", "weather", "unknown", "unknown", "station_list"]
+    assert [tuple(r) for r in L.listed_stations(routed).collect()] == [(1, "A", 1.5, None)]
