@@ -88,24 +88,18 @@ def test_approx_heatmap_cells_rank_bound(spark, sample_dir):
 
 
 def test_exact_median_of_groups_of_all_sizes(spark):
-    import random
-
-    from pyspark.sql import functions as F
-
-    from dockflow.operators.ranking import exact_median_by
-    rng = random.Random(7)
+    draw = random.Random(7)
     rows = []
     for group, size in enumerate([0, 1, 2, 7, 500, 20000]):
-        rows += [(group, rng.choice([None, float(rng.randint(0, 5)), rng.random() * 100]))
+        group = group or None  # a missing key is a group as well
+        rows += [(group, draw.choice([None, float(draw.randint(-5, 5)), draw.random() * 100, -draw.random() ** 9 * 1e9]))
                  for _ in range(size)]
         if size == 0:
             rows.append((group, None))
+    rows += [(90, float("nan")), (90, float("inf")), (90, 2.0), (91, -float("inf")), (91, 0.0), (91, -0.0)] + [(92, None)] * 3
     df = spark.createDataFrame(rows, "g int, v double")
-    expected = {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
-    single = {r.g: r.m for r in exact_median_by(df, ["g"], "v", "m").collect()}
-    coarse = {r.g: r.m for r in exact_median_by(df, ["g"], "v", "m", ranges=3).collect()}
-    assert single == expected
-    assert coarse == expected
+    expected = {r.g: (r.m, r.n) for r in df.groupBy("g").agg(F.median("v").alias("m"), F.count("*").alias("n")).collect()}
+    assert {r.g: (r.m, r.n) for r in R.exact_median_by(df, ["g"], "v", "m", rows_name="n").collect()} == expected
 
 
 def test_serving_over_a_stored_hourly_table(spark, small_dir, tmp_out):
