@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     rows with the same text agree in every column.  An empty table gives no rows.
 
     Documents with equal sets form one class, of which only the smallest doc_id
-    goes on.  In every band's bucket all classes are compared with the smallest one.
+    goes on.  In every band's bucket all classes are compared with the one that meets most others.
     Where that leaves a bucket with several groups, its members are joined exactly, by
     the rarest shingles of their sets, as far as their groups differ.
     """
@@ -167,10 +167,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     chosen = stored(sketches.where("set_digest IS NOT NULL")
                     .join(classes.withColumnRenamed("class_id", "doc_id"), ["doc_id", "set_digest"], "left_semi")
                     .dropDuplicates(["doc_id", "set_digest"]), "chosen")
-    members = chosen.select("doc_id", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(members.join(hubs, "band").select("band", F.col("doc_id").alias("a"), "b"), "shared")
-    links = _confirm(shared.where("a <> b").select("a", "b").distinct(), docs, percent)
+    members = chosen.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band"))
+    shared = stored(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"), "shared")
+    # Of many edited copies of one text, the least edited one meets most others, and more of them are similar to it.
+    central = shared.groupBy("a").agg(F.sum("n").alias("met"))
+    hubs = shared.join(central, "a").groupBy("band").agg(F.max_by("a", F.struct("met", -F.col("a"))).alias("hub"))
+    pairs = shared.join(hubs, "band").where("a <> hub").select(
+        F.greatest("a", "hub").alias("a"), F.least("a", "hub").alias("b")).distinct()
+    links = _confirm(pairs, docs, percent)
     groups = stored(connected_components(links), "groups")
 
     grouped = (shared.join(groups.withColumnRenamed("id", "a"), "a", "left")
