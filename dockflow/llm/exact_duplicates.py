@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.llm.joins import broadcast_if_small
 from dockflow.session import scratch_path, stored
 
 #: Keyed state on disk.  Each partition's store is small, so none reserves disk space ahead.
@@ -48,20 +49,23 @@ def _stream_state(spark: SparkSession, content: str, schema, checkpoint: str) ->
 
 
 def _decide(docs: DataFrame, digest: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:
-    """The content table, and per row of it: row, doc_id, digest, keep, n."""
+    """The content table (document, doc_id, row, digest), and per row of it: row, doc_id, digest, keep, n."""
     spark = docs.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    content = docs.withColumns({"digest": digest(text), "row": F.monotonically_increasing_id()})
+    content = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), "doc_id",
+                          digest(F.coalesce("text", F.lit(""))).alias("digest"), F.monotonically_increasing_id().alias("row"))
     path = scratch_path(spark, "content")
     content.write.parquet(path)
     schema = content.schema
     content = spark.read.schema(schema).parquet(path)
+    text = F.coalesce("document.text", F.lit(""))
     state = stored(_stream_state(spark, path, schema, scratch_path(spark, "state")), "digests")
 
-    # A hit is only a copy if all bytes agree: group the hits' whole texts.
-    hits = content.join(state.where("n > 1").select("digest"), "digest").select("digest", text.alias("text"))
-    texts = hits.groupBy("digest", "text").count()
-    collided = stored(texts.groupBy("digest").count().where("count > 1").select("digest"), "collided")
+    # A hit is only a copy if all bytes agree: group the hits' whole texts.  Only those are shuffled.
+    short = F.xxhash64("digest").alias("short")
+    copied = stored(state.where("n > 1").select(short).distinct(), "copied")
+    hits = (content.select("digest", text.alias("text"), short).join(broadcast_if_small(copied), "short", "left_semi")
+            .select("digest", "text"))
+    collided = stored(hits.distinct().groupBy("digest").count().where("count > 1").select("digest"), "collided")
     rows = content.select("row", "doc_id", "digest").join(state, "digest")
     if collided.isEmpty():
         return content, rows
@@ -85,7 +89,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     """
     content, rows = _decide(docs.select("doc_id", "text"), digest)
     if digest is not sha256:
-        rows = rows.join(content.select("row", sha256(F.coalesce("text", F.lit(""))).alias("text_sha256")), "row")
+        rows = rows.join(content.select("row", sha256(F.coalesce("document.text", F.lit(""))).alias("text_sha256")), "row")
     else:
         rows = rows.withColumn("text_sha256", F.col("digest"))
     return rows.select("doc_id", F.col("keep.doc_id").alias("keep_id"), F.col("n").alias("group_size"),
@@ -94,9 +98,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, all columns unchanged; see ``exact_duplicates``."""
-    columns = docs.columns
-    own = docs.select("doc_id", "text", F.struct(*(docs[c] for c in columns)).alias("document"))
-    content, rows = _decide(own, sha256)
+    content, rows = _decide(docs, sha256)
     dropped = stored(rows.where(F.col("row") != F.col("keep.row")).select("row"), "dropped")
     return content.join(dropped, "row", "left_anti").select("document.*")
 
