@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.llm.joins import broadcast_if_small
 from dockflow.session import stored
 
 #: A word is a run of ASCII letters and digits and of all non-ASCII characters.
 _NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: A benchmark with at most this many different word blocks (about 16 bytes each) is
-#: broadcast to the scan; a larger one is joined by shuffling the documents' blocks.
-BROADCAST_BLOCKS = 5_000_000
-
 
 def _words(text: Column) -> Column:
     """A text's words in order, with only A-Z lower-cased."""
@@ -96,8 +93,7 @@ def _candidates(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> Data
         some, every = _runs(own, ["length"], size, 1), _runs(texts, ["doc_id", "text_key"], size, size)
         runs, words = (some, every) if runs is None else (runs.union(some), words.union(every))
     runs = stored(runs.select("length", "size", "hash").distinct(), "runs")
-    wanted = F.broadcast(runs) if runs.count() <= BROADCAST_BLOCKS else runs
-    hits = words.join(wanted, ["size", "hash"])
+    hits = words.join(broadcast_if_small(runs), ["size", "hash"])
     first = F.greatest(F.lit(0), F.col("pos") - F.col("length") + F.col("size"))
     return stored(hits.select("doc_id", "text_key", "length", F.explode(F.sequence(first, "pos")).alias("pos"))
                   .distinct(), "hits")
@@ -108,7 +104,10 @@ def _confirmed(docs: DataFrame, hits: DataFrame, windows: DataFrame) -> DataFram
     keys = ["doc_id", "text_key"]
     places = hits.groupBy(*keys).agg(F.collect_list(F.struct("pos", "length")).alias("places"))
     same = F.expr("a.doc_id <=> b.doc_id AND a.text_key = b.text_key")
-    texts = docs.alias("a").join(places.alias("b"), same).select("a.*", "places").dropDuplicates(keys)
+    # The scan keeps the few documents with hits before any text is shuffled.
+    named = broadcast_if_small(stored(hits.select(keys).distinct(), "named"))
+    texts = docs.alias("a").join(named.alias("b"), same, "left_semi").dropDuplicates(keys)
+    texts = texts.alias("a").join(places.alias("b"), same).select("a.*", "places")
     # Stored, as each text would otherwise be split anew for every place in it.
     passages = (stored(texts.select(*keys, "places", _words(F.col("text")).alias("words")), "words")
                 .select(*keys, F.explode(F.transform("places", lambda p: F.struct(
