@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
@@ -77,9 +80,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one job run."""
-    return f"{checkpoint_root(spark)}/dockflow/{name}-{uuid.uuid4().hex}"
+    parent = _scratch_folder.get() or f"{checkpoint_root(spark)}/dockflow"
+    return f"{parent}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder that takes all scratch tables made in the block, to be emptied by ``empty_folder``."""
+    folder = scratch_path(spark, name)
+    before = _scratch_folder.set(folder)
+    try:
+        yield folder
+    finally:
+        _scratch_folder.reset(before)
+
+
+def empty_folder(spark: SparkSession, folder: str) -> None:
+    """Free the disk space of a ``scratch_folder`` once nothing reads its tables any more."""
+    spark.range(0).write.mode("overwrite").parquet(folder)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
