@@ -118,10 +118,12 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs:
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3, seed: int = 0) -> DataFrame:
     """The mixed corpus: the columns of ``docs`` and ``repetition``, one row for each time a document is taken.
 
-    A partly taken document comes with its first words only.  See ``mixture``.
+    A partly taken document comes with its first words only.  A column ``repetition``
+    that ``docs`` already has is replaced.  See ``mixture``.
     """
     _, sources = mixing_plan(docs, weights, max_epochs, seed)
-    own = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), "source",
+    kept = [docs[c] for c in docs.columns if c.lower() != "repetition"]
+    own = docs.select(F.struct(*kept).alias("document"), "source",
                       _size(docs["text"]).alias("size"), _ticket(seed).alias("ticket"))
     shared = _with_share(own, sources)
     times = F.col("whole") + (F.col("part") > 0).cast("long")

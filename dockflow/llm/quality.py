@@ -130,8 +130,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     known = labels.select("doc_id", "quality").where("quality IN (0, 1)")
     if learn_from is not None:
         known = known.where(learn_from)
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled)
-    score = fit_rules(stored(measured.join(drawn, "doc_id").select("quality", *STATISTICS), "labelled"))
+    drawn = measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality", *STATISTICS).limit(max_labelled)
+    score = fit_rules(stored(drawn.select("quality", *STATISTICS), "labelled"))
     return measured.select("doc_id", score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
 

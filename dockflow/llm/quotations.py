@@ -20,21 +20,23 @@ def _passages(messages: DataFrame, pieces: bool = False) -> DataFrame:
     words, so a client that wraps lines anew does not change it.  With ``pieces``
     there is a row for each of its lines and sentences, as piece.
     """
-    lines = messages.select(*_MESSAGE, F.posexplode(F.split("text", "\r?\n")).alias("line", "content"))
+    # Rows that repeat a message may differ in text; their lines are kept apart.
+    lines = messages.select(*_MESSAGE, F.xxhash64("text").alias("copy"),
+                            F.posexplode(F.split("text", "\r?\n")).alias("line", "content"))
     marks = F.regexp_extract("content", _MARKS, 0)
     lines = (lines.withColumn("level", F.length(F.regexp_replace(marks, "[^>]", "")))
              .withColumn("content", F.lower(F.trim(F.regexp_replace("content", _MARKS, ""))))
              .where("content <> ''").distinct())
-    run = F.col("line") - F.row_number().over(Window.partitionBy(*_MESSAGE, "level").orderBy("line", "content"))
+    run = F.col("line") - F.row_number().over(Window.partitionBy(*_MESSAGE, "copy", "level").orderBy("line"))
     contents = F.transform(F.array_sort(F.collect_list(F.struct("line", "content"))), lambda x: x["content"])
     words = F.regexp_replace(F.array_join(contents, " "), r"\s+", " ")
     parts = [F.transform(contents, lambda line: F.regexp_replace(line, r"\s+", " ")).alias("lines"),
              F.split(words, r"(?<=[.!?]) ").alias("sentences")] if pieces else []
-    found = (lines.withColumn("run", run).groupBy(*_MESSAGE, "level", "run")
+    found = (lines.withColumn("run", run).groupBy(*_MESSAGE, "copy", "level", "run")
              .agg(F.xxhash64(words).alias("passage"), *parts))
     if pieces:
         found = found.withColumn("piece", F.explode(F.array_union("lines", "sentences"))).drop("lines", "sentences")
-    return found.drop("run")
+    return found.drop("copy", "run")
 
 
 def _partly_quoted(messages: DataFrame, missing: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +33,12 @@ def _pieces(text: str) -> Iterator[str]:
 
 
 def _counted(vocabulary: bytes):
-    held: list[tiktoken.Encoding] = []
+    held = []
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not held:
+            # Needed on executors only, so that other operators work where it is not installed.
+            import tiktoken
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines() if vocabulary else [])}
             held.append(tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}))
         encode = held[0].encode_ordinary

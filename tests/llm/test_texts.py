@@ -63,3 +63,11 @@ def test_quotations_of_single_lines_and_sentences(spark):
     messages = spark.createDataFrame(rows, "conv_id bigint, turn bigint, text string")
     got = {r.turn: r.parent for r in link_quotations(messages).collect()}
     assert got == {0: None, 1: None, 2: 1, 3: 1, 4: 1, 5: None}
+
+
+def test_repeated_messages_keep_their_lines_apart(spark):
+    # Made-up messages: the first one exists twice, with different texts.
+    rows = [(1, 0, "the red door is\nopen all day"), (1, 0, "another text\nof the same turn"),
+            (1, 1, "> the red door is open all day\nthanks"), (1, 2, "> another text of the same turn\nyes")]
+    got = link_quotations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, text string")).collect()
+    assert {(r.turn, r.parent) for r in got} == {(0, None), (1, 0), (2, 0)} and len(got) == 4
