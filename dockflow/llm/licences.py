@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,19 +16,53 @@ GRAM, WINNOW = 3, 3
 #: How many words may be missing or added before an aligned notice falls out of the band.
 BAND = 8
 
-#: Notices to look for: their opening words, as their licences ask authors to use them.
+#: Notices to look for, by name: the words in which licences are named or granted, and the
+#: full text of the short ones.  Words in braces decide which licence it is and must be there.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                      "and associated documentation files",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-program": "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                   "GNU General Public License as published by the Free Software Foundation",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "AGPL-3.0": "the GNU {Affero} General Public License, version {3}",
+    "Apache-2.0": "Licensed under the {Apache} License, Version {2}.0",
+    "BSD": "Redistribution and use in source and {binary} forms, with or without modification, are permitted provided "
            "that the following conditions are met",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                    "provided that the following conditions are met: 1. {Redistributions} of source code must {retain} the "
+                    "above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in "
+                    "binary form must {reproduce} the above copyright notice, this list of conditions and the following "
+                    "disclaimer in the documentation and/or other materials provided with the distribution.",
+    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                    "provided that the following conditions are met: 1. Redistributions of source code must retain the "
+                    "above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in "
+                    "binary form must reproduce the above copyright notice, this list of conditions and the following "
+                    "disclaimer in the documentation and/or other materials provided with the distribution. 3. {Neither} the "
+                    "name of the copyright holder nor the names of its contributors may be used to {endorse} or promote "
+                    "products derived from this software without specific prior written permission.",
+    "CC-BY-4.0": "Licensed under CC {BY} {4}.0",
+    "CC-BY-NC-4.0": "Licensed under CC {BY}-{NC} {4}.0",
+    "CC-BY-ND-4.0": "Licensed under CC {BY}-{ND} {4}.0",
+    "CC-BY-SA-4.0": "Licensed under CC {BY}-{SA} {4}.0",
+    "CC-BY-4.0 by name": "licensed under a Creative Commons {Attribution} {4}.0 International License",
+    "CC-BY-NC-4.0 by name": "licensed under a Creative Commons {Attribution}-{NonCommercial} {4}.0 International License",
+    "CC-BY-ND-4.0 by name": "licensed under a Creative Commons {Attribution}-{NoDerivatives} {4}.0 International License",
+    "CC-BY-SA-4.0 by name": "licensed under a Creative Commons {Attribution}-{ShareAlike} {4}.0 International License",
+    "GPL-2.0": "the {GNU} {General} Public License, version {2}",
+    "GPL-3.0": "the {GNU} {General} Public License, version {3}",
+    "GPL-program": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                   "{GNU} General Public License as published by the Free Software Foundation",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without {fee} is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "LGPL-2.1": "the GNU {Lesser} General Public License, version {2}.{1}",
+    "LGPL-3.0": "the GNU {Lesser} General Public License, version {3}",
+    "LGPL-library": "This library is free software: you can redistribute it and/or modify it under the terms of the "
+                    "GNU {Lesser} General Public License as published by the Free Software Foundation",
+    "MIT": "Released under the {MIT} License",
+    "MIT-permission": "Permission is hereby granted, free of {charge}, to any person obtaining a copy of this software "
+                      "and associated documentation files",
+    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+                "without limitation the rights to use, copy, modify, merge, publish, distribute, {sublicense}, and/or sell "
+                "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+                "following conditions: The above copyright notice and this permission notice shall be included in all "
+                "copies or substantial portions of the Software.",
+    "MPL-2.0": "subject to the terms of the {Mozilla} Public License, v. {2}.0",
 }
 
 _LETTERS = np.zeros(256, dtype=bool)
@@ -68,10 +103,23 @@ def aligned(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, i
     return int(score[best]), int(first[best]), int(last[best])
 
 
+def _longest(notices: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Of overlapping ``notices`` (matched words, template, first, last) the one that matches most words."""
+    chosen: list[tuple[int, int, int, int]] = []
+    for notice in sorted(notices, key=lambda n: (-n[0], n[3] - n[2], n[2], n[1])):
+        if all(notice[3] < c[2] or notice[2] > c[3] for c in chosen):
+            chosen.append(notice)
+    return chosen
+
+
 def _scanned(templates: dict[str, str], min_coverage: float):
     names = list(templates)
-    block = next(blocks(pa.array([templates[n] for n in names] or [""]), _LETTERS))
-    texts = [block.hashes[a:b] for _, a, b in block.rows()][:len(names)]
+
+    def hashed(lines: list[str]) -> list[np.ndarray]:
+        block = next(blocks(pa.array(lines or [""]), _LETTERS))
+        return [block.hashes[a:b] for _, a, b in block.rows()][:len(lines)]
+    texts = hashed(list(templates.values()))
+    deciding = hashed([" ".join(re.findall(r"\{(.*?)\}", text)) for text in templates.values()])
     index: dict[int, list[tuple[int, int]]] = {}
     for t, words in enumerate(texts):
         grams = shingles(words, GRAM)
@@ -92,16 +140,21 @@ def _scanned(templates: dict[str, str], min_coverage: float):
                 for place, row in zip(hits.tolist(), owners.tolist()):
                     for t, offset in index[int(grams[place])]:
                         starts.setdefault((row, t), []).append(place - int(block.first[row]) - offset)
+                found: dict[int, list[tuple[int, int, int, int]]] = {}
                 for (row, t), shifts in starts.items():
                     words = block.hashes[block.first[row]:block.first[row + 1]]
                     free = 0  # the first word after the last occurrence
                     for shift in sorted(set(shifts)):
-                        if shift < free:
+                        if shift < free - BAND:
                             continue
                         matched, first, last = aligned(texts[t], words[free:], shift - free)
-                        if matched and matched >= min_coverage * len(texts[t]):
-                            rows.append((ids[block.row + row], names[t], matched / len(texts[t]), free + first, free + last))
+                        if (matched and matched >= min_coverage * len(texts[t])
+                                and np.isin(deciding[t], words[free + first:free + last + 1]).all()):
+                            found.setdefault(row, []).append((matched, t, free + first, free + last))
                             free += last + 1
+                for row, notices in found.items():
+                    for matched, t, first, last in _longest(notices):
+                        rows.append((ids[block.row + row], names[t], matched / len(texts[t]), first, last))
             columns = list(zip(*rows)) or [()] * 5
             kinds = [batch.schema.field("doc_id").type, pa.string(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -112,7 +165,9 @@ def _scanned(templates: dict[str, str], min_coverage: float):
 def find_notices(docs: DataFrame, templates: dict[str, str] | None = None, min_coverage: float = 0.8) -> DataFrame:
     """Where documents hold (nearly) the text of a template.
 
-    Words are runs of letters and digits, with A-Z lower-cased.  Returns a row for
+    Words are runs of letters and digits, with A-Z lower-cased.  Words that a template
+    has in braces must occur in the place found.  Where templates overlap in a
+    document, the one with most words found is reported.  Returns a row for
     each occurrence: doc_id, notice (the template's name), coverage (share of its
     words found in order, ``min_coverage`` or more), first_word and last_word
     (places in the document, from 0).

@@ -2,9 +2,10 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
-from dockflow.llm.licences import find_notices
+from dockflow.llm.licences import NOTICES, _scanned, find_notices
 from dockflow.llm.quotations import link_quotations
 from dockflow.llm.token_counts import commit_changes, token_totals
 
@@ -41,6 +42,24 @@ def test_notices(spark):
     assert find_notices(docs, {}).collect() == find_notices(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("text,notice", [
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3 or later", "GPL-3.0"),
+    ("GNU General Public License, version 3", "GPL-3.0"),
+    ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"), ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+    ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"), ("Licensed under CC BY 3.0", None),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0 by name"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License", "CC-BY-4.0 by name"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation", "LGPL-library"),
+    (NOTICES["BSD-2-Clause"], "BSD-2-Clause"), (NOTICES["BSD-3-Clause"], "BSD-3-Clause"), (NOTICES["MIT-text"], "MIT-text"),
+    ("word " * 60_000 + NOTICES["ISC"], "ISC"), ("Permission is granted to nobody", None)])
+def test_licences_are_told_apart(text, notice):
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    got = [name for found in _scanned(NOTICES, 0.8)(iter([batch])) for name in found.column("notice").to_pylist()]
+    assert got == [notice] * (notice is not None)
+
+
 def test_quotations(spark):
     # Made-up mail for this test.
     rows = [(1, 0, "Shall we meet?\n\nAt noon."), (1, 1, "> shall we\n> meet?\nYes."), (1, 2, "no quote"),
