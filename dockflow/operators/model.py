@@ -19,10 +19,11 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions import clamp_non_negative
+from dockflow.operators.numbering import number_rows
 
 TRAIN_COLUMNS = ("station_id", "avg_temperature", "avg_available_bikes")
 SCORE_COLUMNS = ("station_id", "station_name", "hour", "avg_temperature")
@@ -39,16 +40,13 @@ def station_index(hourly: DataFrame) -> DataFrame:
     """Number station ids by their count of hourly rows, most frequent first.
 
     Ties go by the id's decimal text in ascending text order ('10' before
-    '2'), as the model's frequency index orders them.  The per-station
-    counts are aggregated in parallel; only the resulting one-row-per-station
-    table is numbered in a single ordered window.
+    '2'), as the model's frequency index orders them.  Counts are aggregated
+    and stations numbered in parallel.
     """
     counts = (hourly.groupBy("station_id").agg(F.count(F.lit(1)).alias("hourly_rows"))
               .withColumn("station_id_text", F.col("station_id").cast("string")))
-    order = Window.orderBy(F.col("hourly_rows").desc(), F.col("station_id_text").asc())
-    return counts.select(
-        "station_id", "station_id_text", "hourly_rows",
-        (F.row_number().over(order) - 1).cast("bigint").alias("station_index"))
+    numbered = number_rows(counts, F.col("hourly_rows").desc(), F.col("station_id_text").asc(), name="station_index")
+    return numbered.select("station_id", "station_id_text", "hourly_rows", F.col("station_index").cast("bigint").alias("station_index"))
 
 
 def usable_training_rows(hourly: DataFrame) -> DataFrame:
