@@ -11,6 +11,7 @@ from dockflow.operators.flatten import flatten_status
 from dockflow.plans import hourly as H
 from dockflow.plans import refresh as P
 from dockflow.plans.inputs import Feeds
+from dockflow.sources import export as X
 from dockflow.sources import landing as L
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -244,3 +245,22 @@ def test_feeds_are_told_by_name_and_content(spark):
     routed = L.route_landed(L.parse_raw_documents(spark.createDataFrame(bodies, "file_name string, body string")))
     assert [r.feed for r in routed.orderBy("file_name").collect()] == ["status", "weather", "unknown", "unknown", "station_list"]
     assert [tuple(r) for r in L.listed_stations(routed).collect()] == [(1, "A", 1.5, None)]
+
+
+def test_sync_sends_only_what_changed(spark, tmp_out):
+    schema = ("station_id bigint, station_name string, hour timestamp, avg_available_bikes double, "
+              "avg_temperature double, record_count bigint, location string")
+    hour = dt.datetime(2026, 2, 2, 5)
+    old = [(1, "a", hour, 2.0, 5.0, 3, "1.0,2.0"), (2, "b", hour, 2.0, None, 3, ""), (3, "before", hour, 1.0, 1.0, 1, ""),
+           (4, None, hour, 1.0, 1.0, 1, ""), (5, "e", hour, None, 1.0, 1, "")]
+    new = [(1, "a", hour, 2.0 + 1e-12, 5.0, 3, "1.0,2.0"), (2, "b", hour, 2.0, 7.0, 3, ""), (3, "after", hour, 1.0, 1.0, 1, ""),
+           (4, None, hour, 1.0, 1.0, 1, ""), (5, "e", hour, None, 1.0, 2, "")]
+    X.hourly_documents(spark.createDataFrame(old, schema)).write.parquet(f"{tmp_out}/index")
+    hourly = spark.createDataFrame(new, schema)
+    changes = P.sync_hourly_index(spark, hourly, f"{tmp_out}/index", f"{tmp_out}/first").collect()
+    assert sorted((r.action, r.station_id, r.station_name, r.record_count) for r in changes) == [
+        ("delete", 3, "before", None), ("index", 2, "b", 3), ("index", 3, "after", 1), ("index", 5, "e", 2)]
+    lines = [json.loads(r.value) for r in spark.read.text(f"{tmp_out}/first/sync_bulk").collect()]
+    assert len(lines) == 7 and sum("delete" in line for line in lines) == 1
+    assert_same_rows(spark.read.parquet(f"{tmp_out}/index").toPandas(), X.hourly_documents(hourly).toPandas())
+    assert P.sync_hourly_index(spark, hourly, f"{tmp_out}/index", f"{tmp_out}/second").isEmpty()
