@@ -127,6 +127,11 @@ def test_correlation_of_constant_few_and_rescaled_values(spark):
     assert scaled.correlation == pytest.approx(got["x"].correlation)
 
 
+def test_correlation_with_a_value_that_never_changes(spark):
+    table = spark.createDataFrame([("a", 1.5, 2.0), ("a", 1.5, 3.0), ("b", 1.0, 4.0), ("b", 2.0, 4.0)], "k string, a double, b double")
+    assert {tuple(r) for r in R.correlation_by(table, ["k"], "a", "b").collect()} == {("a", 2, None), ("b", 2, None)}
+
+
 def test_all_panels_from_one_stored_table(spark, small_dir, tmp_out):
     shown = P.refresh_dashboard(spark, small_dir, tmp_out)
     assert shown.columns == ["panel", "station_id", "series", "is_other", "bucket_start", "measure", "value"]
