@@ -73,6 +73,9 @@ def fit_availability_model(hourly: DataFrame, handle_invalid: str = "error") ->
     regression over the rows with both a temperature and a label.
     ``handle_invalid`` ("error" or "skip") is what the saved model does at
     scoring time with unseen stations and null temperatures.
+
+    ``hourly`` is read several times, so it should be a stored table.  Its feature
+    vectors are not cached: they take many times the space of the stored columns.
     """
     if missing_columns(hourly, TRAIN_COLUMNS) or hourly.isEmpty():
         return None
@@ -88,12 +91,7 @@ def fit_availability_model(hourly: DataFrame, handle_invalid: str = "error") ->
     base = as_text.transform(hourly)
     index_model = indexer.fit(base)
     train = assembler.transform(index_model.transform(usable_training_rows(base)))
-    train = train.persist()
-    try:
-        fitted = regression.fit(train)
-    finally:
-        train.unpersist()
-    return PipelineModel(stages=[as_text, index_model, assembler, fitted])
+    return PipelineModel(stages=[as_text, index_model, assembler, regression.fit(train)])
 
 
 def with_invalid_policy(model: PipelineModel, handle_invalid: str) -> PipelineModel:

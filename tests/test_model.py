@@ -112,3 +112,14 @@ def test_constant_feature_gets_zero_coefficient(spark):
     s = M.model_summary(M.fit_availability_model(hourly))
     assert s["coef_temperature"] == 0.0
     assert s["training_rows"] == 4 and s["stations"] == 3
+
+
+def test_fit_caches_no_feature_vectors(spark, monkeypatch):
+    rows = [(s, dt.datetime(2026, 1, 1, h), float(h), float(s + 2 * h)) for s in (1, 2) for h in range(6)]
+    hourly = spark.createDataFrame(rows, "station_id bigint, hour timestamp, avg_temperature double, avg_available_bikes double")
+
+    def refuse(*_):
+        raise AssertionError("cached")
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(hourly), name, refuse)
+    assert M.model_summary(M.fit_availability_model(hourly))["coef_temperature"] == pytest.approx(2)
