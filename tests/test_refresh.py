@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from dockflow.functions import snapshot_file_name
@@ -264,3 +266,13 @@ def test_sync_sends_only_what_changed(spark, tmp_out):
     assert len(lines) == 7 and sum("delete" in line for line in lines) == 1
     assert_same_rows(spark.read.parquet(f"{tmp_out}/index").toPandas(), X.hourly_documents(hourly).toPandas())
     assert P.sync_hourly_index(spark, hourly, f"{tmp_out}/index", f"{tmp_out}/second").isEmpty()
+
+
+def test_bulk_files_are_compressed(spark, tmp_out):
+    documents = spark.createDataFrame([("a", 1), ("b", 2)], "doc_id string, n bigint")
+    changes = documents.selectExpr("'index' AS action", "*")
+    X.write_bulk_file(documents, "bikes", ["n"], f"{tmp_out}/all")
+    X.write_bulk_changes(changes, "bikes", ["n"], f"{tmp_out}/changed")
+    for name in ("all", "changed"):
+        assert {p.suffix for p in Path(tmp_out, name).glob("part-*")} == {".gz"}
+        assert spark.read.text(f"{tmp_out}/{name}").count() == 4
