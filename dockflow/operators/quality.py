@@ -95,7 +95,8 @@ def clean_status_readings(station_status: DataFrame) -> DataFrame:
     report = ["station_id", "last_reported", "num_bikes_available", "num_docks_available"]
     reason = (F.when(F.coalesce("last_reported", F.lit(0)) == 0, "no_report_time")
               .when(F.col("num_bikes_available").isNull(), "no_bike_count"))
-    return (station_status.groupBy(*report)
+    # Nearly every row is a report of its own, so rows are shuffled once as they are and then grouped in place.
+    return (station_status.select(*report, "fetched_at", "snapshot_id").repartition(*report).groupBy(*report)
             .agg(F.min("fetched_at").alias("first_fetched_at"), F.count_distinct("snapshot_id").alias("pages"))
             .select("station_id", epoch_seconds_to_timestamp("last_reported").alias("timestamp"),
                     F.col("num_bikes_available").alias("available_bikes"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators import quality as Q
 from dockflow.plans.inputs import FLAT_FEEDS_SQL, Feeds
-from dockflow.session import scratch_path, stored
+from dockflow.session import scratch_path
 from dockflow.sources.tables import overwrite_table, scan_table
 
 
@@ -29,7 +29,8 @@ def clean_status_readings(spark: SparkSession, tables_dir: str, out_dir: str | N
     """The distinct station reports: clean ones written to ``clean``, the others with
     their reason to ``quarantine``, both replacing what was there.  Returns both."""
     run = out_dir or scratch_path(spark, "readings")
-    reports = stored(Q.clean_status_readings(Feeds.read(spark, tables_dir).station_status), "reports")
+    # The reason follows from the report alone, so each of the two writes groups only its own rows.
+    reports = Q.clean_status_readings(Feeds.read(spark, tables_dir).station_status)
     overwrite_table(reports.where("reject_reason IS NULL"), f"{run}/clean")
     overwrite_table(reports.where("reject_reason IS NOT NULL"), f"{run}/quarantine")
     return scan_table(spark, f"{run}/clean", reports.schema).union(scan_table(spark, f"{run}/quarantine", reports.schema))

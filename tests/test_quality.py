@@ -6,6 +6,7 @@ import pytest
 
 from dockflow.operators.quality import clean_status_readings
 from dockflow.plans import quality as P
+from dockflow.plans.inputs import Feeds
 from dockflow.schemas import STATION_STATUS
 from tests.compare import assert_matches_sql
 
@@ -36,3 +37,13 @@ def test_reports_are_cleaned_and_set_aside(spark, small_dir, tmp_out):
              r.pages, r.reject_reason) for r in got} == {
         (7, 100, 2, 3, 2, None), (7, 100, None, 3, 1, "no_bike_count"), (7, 0, None, 3, 1, "no_report_time"),
         (7, None, None, None, 1, "no_report_time"), (8, 4_000_000_000, 2, None, 1, None)}
+
+
+def _plan(df, capsys) -> str:
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_reports_are_shuffled_once(spark, small_dir, capsys):
+    status = Feeds.read(spark, small_dir).station_status
+    assert _plan(clean_status_readings(status), capsys).count("Exchange") == 1
