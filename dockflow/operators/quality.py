@@ -3,7 +3,7 @@ hour's forecasts are."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions import epoch_seconds_to_timestamp, floor_to_hour, parse_forecast_time
@@ -19,21 +19,33 @@ def feed_health_by_station(station_status: DataFrame) -> DataFrame:
     report again), ``missing_reports`` rows without a report time,
     ``epoch_zero_reports`` rows reporting 1970-01-01, ``future_reports``
     rows whose report time lies after the poll, ``missing_counts`` rows
-    without a bike count.  The distinct count is a two-level aggregation,
-    so a station holding a large share of all rows is reduced map-side.
+    without a bike count.
+
+    Rows are shuffled once, by station and report time, which copies of an entry
+    share.  Copies are dropped and reports counted in place, and only these counts
+    are brought together, so a station with a large share of all rows is spread too.
     """
-    reported = F.col("last_reported")
-    entries = station_status.dropDuplicates(["snapshot_id", "entry"])
-    return entries.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("status_rows"),
-        F.count_distinct(reported).alias("distinct_reports"),
-        (F.count(reported) - F.count_distinct(reported)).alias("repeated_reports"),
-        F.count_if(reported.isNull()).alias("missing_reports"),
-        F.count_if(reported == 0).alias("epoch_zero_reports"),
-        F.count_if(reported > F.unix_seconds("fetched_at")).alias("future_reports"),
-        F.count_if(F.col("num_bikes_available").isNull()).alias("missing_counts"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
+    reported, report = F.col("last_reported"), ["station_id", "last_reported"]
+    entries = (station_status.select(*report, "snapshot_id", "entry", "fetched_at", "num_bikes_available")
+               .repartition(*report).dropDuplicates([*report, "snapshot_id", "entry"]))
+    reports = entries.groupBy(*report).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(reported > F.unix_seconds("fetched_at")).alias("_future"),
+        F.count_if(F.col("num_bikes_available").isNull()).alias("_missing"),
+        F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"))
+
+    def rows_where(condition) -> Column:
+        return F.sum(F.when(condition, F.col("_rows")).otherwise(0))
+    return reports.groupBy("station_id").agg(
+        F.sum("_rows").alias("status_rows"),
+        F.count(reported).alias("distinct_reports"),
+        (rows_where(reported.isNotNull()) - F.count(reported)).alias("repeated_reports"),
+        rows_where(reported.isNull()).alias("missing_reports"),
+        rows_where(reported == 0).alias("epoch_zero_reports"),
+        F.sum("_future").alias("future_reports"),
+        F.sum("_missing").alias("missing_counts"),
+        F.min("_first").alias("first_fetched_at"),
+        F.max("_last").alias("last_fetched_at"),
     )
 
 

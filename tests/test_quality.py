@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from dockflow.operators.quality import clean_status_readings
+from dockflow.operators.quality import clean_status_readings, feed_health_by_station
 from dockflow.plans import quality as P
 from dockflow.plans.inputs import Feeds
 from dockflow.schemas import STATION_STATUS
@@ -47,3 +47,8 @@ def _plan(df, capsys) -> str:
 def test_reports_are_shuffled_once(spark, small_dir, capsys):
     status = Feeds.read(spark, small_dir).station_status
     assert _plan(clean_status_readings(status), capsys).count("Exchange") == 1
+
+
+def test_feed_health_shuffles_rows_once_and_then_counts(spark, small_dir, capsys):
+    status = Feeds.read(spark, small_dir).station_status
+    assert _plan(feed_health_by_station(status), capsys).count("Exchange") == 2
