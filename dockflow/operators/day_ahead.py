@@ -42,13 +42,15 @@ def training_set_as_known(station_status: DataFrame, weather_polls: DataFrame) -
     day = F.expr("INTERVAL 24 HOURS")
     labels = (status_station_hour(flatten_status(station_status)).where("avg_available_bikes IS NOT NULL")
               .select("station_id", "hour", "avg_available_bikes"))
-    entries = (station_status.where("num_bikes_available IS NOT NULL").groupBy("station_id", "fetched_at", "snapshot_id", "entry")
-               .agg(F.max("num_bikes_available").alias("bikes")))
-    seen = entries.groupBy("station_id", "fetched_at").agg(F.avg("bikes").alias("bikes"))
     # A count is first known to the hour that starts at or after its fetch, and only the last one before that matters.
     started = floor_to_hour(F.col("fetched_at") + F.expr("INTERVAL 1 HOUR") - F.expr("INTERVAL 1 MICROSECOND"))
-    seen = (seen.groupBy("station_id", (started + day).alias("hour"))
-            .agg(F.max(F.struct("fetched_at", "bikes")).alias("seen")))
+    # Rows are shuffled once, by station and hour; the groups below all lie within one of those.
+    entries = (station_status.where("num_bikes_available IS NOT NULL")
+               .select("station_id", (started + day).alias("hour"), "fetched_at", "snapshot_id", "entry", "num_bikes_available")
+               .repartition("station_id", "hour").groupBy("station_id", "hour", "fetched_at", "snapshot_id", "entry")
+               .agg(F.max("num_bikes_available").alias("bikes")))
+    seen = entries.groupBy("station_id", "hour", "fetched_at").agg(F.avg("bikes").alias("bikes"))
+    seen = seen.groupBy("station_id", "hour").agg(F.max(F.struct("fetched_at", "bikes")).alias("seen"))
     so_far = Window.partitionBy("station_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     both = labels.join(seen, ["station_id", "hour"], "full").withColumn("seen", F.last("seen", ignorenulls=True).over(so_far))
     temperatures = known_forecasts(weather_polls, F.col("fetched_at") <= F.col("hour") - day)

@@ -69,3 +69,10 @@ def test_forecast_of_a_first_day_is_the_usual_count(spark):
     assert A.fit_day_ahead(rows) is None
     assert [r.predicted_bikes for r in A.forecast_day(rows, None).collect()] == [4.0] * 24
     assert A.day_ahead_rows(table.limit(0), weather, start).collect() == []
+
+
+def test_training_set_shuffles_counts_by_station_and_hour_only(spark, small_dir, capsys):
+    feeds = Feeds.read(spark, small_dir)
+    A.training_set_as_known(feeds.station_status, feeds.weather_polls).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("snapshot_id" in line for line in shuffles)
