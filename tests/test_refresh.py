@@ -276,3 +276,11 @@ def test_bulk_files_are_compressed(spark, tmp_out):
     for name in ("all", "changed"):
         assert {p.suffix for p in Path(tmp_out, name).glob("part-*")} == {".gz"}
         assert spark.read.text(f"{tmp_out}/{name}").count() == 4
+
+
+def test_large_documents_are_stored_in_small_row_groups(spark, tmp_out):
+    digits = F.transform(F.sequence(F.lit(1), F.lit(4000)), lambda i: F.sha2(F.concat("id", i.cast("string")), 256))
+    documents = spark.range(0, 80, 1, 1).select(F.lit(dt.date(2026, 1, 1)).alias("fetch_date"), F.array_join(digits, "").alias("body"))
+    L.append_landing(spark, documents, f"{tmp_out}/landed", f"{tmp_out}/staging")
+    (file,) = Path(tmp_out, "landed").glob("*/part-*")
+    assert pq.ParquetFile(file).num_row_groups > 1
