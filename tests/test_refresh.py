@@ -284,3 +284,9 @@ def test_large_documents_are_stored_in_small_row_groups(spark, tmp_out):
     L.append_landing(spark, documents, f"{tmp_out}/landed", f"{tmp_out}/staging")
     (file,) = Path(tmp_out, "landed").glob("*/part-*")
     assert pq.ParquetFile(file).num_row_groups > 1
+
+
+def test_status_rows_are_gathered_into_pages_after_the_shuffle(spark, small_dir, capsys):
+    L.status_snapshots(Feeds.read(spark, small_dir).station_status).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("partial_collect_set") < plan.index("Exchange")
