@@ -290,3 +290,13 @@ def test_status_rows_are_gathered_into_pages_after_the_shuffle(spark, small_dir,
     L.status_snapshots(Feeds.read(spark, small_dir).station_status).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and plan.index("partial_collect_set") < plan.index("Exchange")
+
+
+def test_landed_documents_are_parsed_once(spark, small_dir, capsys):
+    """However many fields of a document are filtered and taken."""
+    landed = L.status_snapshots(Feeds.read(spark, small_dir).station_status).select("file_name", "body")
+    _, status = L.routed_feeds(L.route_landed(L.parse_raw_documents(landed)))
+    capsys.readouterr()
+    flatten_status(status).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert sum("(mode,FAILFAST)" not in part for part in plan.split("from_json(")[1:]) == 1
