@@ -15,6 +15,7 @@ from dockflow.plans import refresh as P
 from dockflow.plans.inputs import Feeds
 from dockflow.sources import export as X
 from dockflow.sources import landing as L
+from dockflow.sources.tables import overwrite_table
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -300,3 +301,9 @@ def test_landed_documents_are_parsed_once(spark, small_dir, capsys):
     flatten_status(status).explain(True)
     plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert sum("(mode,FAILFAST)" not in part for part in plan.split("from_json(")[1:]) == 1
+
+
+def test_stored_tables_compress_document_ids(spark, tmp_out):
+    ids = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("doc_id"))
+    overwrite_table(ids.coalesce(1), f"{tmp_out}/ids")
+    assert sum(f.stat().st_size for f in Path(tmp_out, "ids").glob("*.parquet")) < 0.7 * 64 * 20_000
