@@ -45,27 +45,27 @@ class HourlyTables:
             return None
 
 
-def _write_batch_rows(flat: DataFrame, path: str, batch_id: int) -> None:
-    (flat.withColumn("date", F.to_date(F.date_trunc("hour", "timestamp")))
-     .write.mode("overwrite").partitionBy("date").parquet(f"{path}/batch={batch_id}"))
+def _write_batch_rows(flat: DataFrame, path: str, batch_id: int) -> list:
+    """Store the flat rows of a batch by UTC date of their hour; returns these dates in order."""
+    dated = flat.withColumn("date", F.to_date(F.date_trunc("hour", "timestamp")))
+    folder = f"{path}/batch={batch_id}"
+    dated.write.mode("overwrite").partitionBy("date").parquet(folder)
+    # The stored folders name the dates, so a catch-up batch of any size is neither cached nor flattened again.
+    dates = flat.sparkSession.read.schema(dated.schema).parquet(folder).select("date").where("date IS NOT NULL").distinct()
+    return sorted(row["date"] for row in dates.collect())
 
 
 def process_batch(spark: SparkSession, tables: HourlyTables, snapshot: DataFrame,
                   feed: str, batch: DataFrame, batch_id: int) -> None:
     """Store one micro-batch of ``feed`` snapshots and refresh its dates."""
     flat = flatten_status(batch) if feed == "status" else flatten_weather(batch)
-    flat = flat.persist()
-    try:
-        _write_batch_rows(flat, tables.status if feed == "status" else tables.weather, batch_id)
-        dates = touched_dates(flat)
-        with RECOMPUTE_LOCK:
-            status = tables.flat(spark, "status")
-            weather = tables.flat(spark, "weather")
-            if status is not None and weather is not None and dates:
-                refresh_dates(status, weather, snapshot, dates, tables.hourly)
-                _log_changes(spark, tables, dates, feed, batch_id)
-    finally:
-        flat.unpersist()
+    dates = _write_batch_rows(flat, tables.status if feed == "status" else tables.weather, batch_id)
+    with RECOMPUTE_LOCK:
+        status = tables.flat(spark, "status")
+        weather = tables.flat(spark, "weather")
+        if status is not None and weather is not None and dates:
+            refresh_dates(status, weather, snapshot, dates, tables.hourly)
+            _log_changes(spark, tables, dates, feed, batch_id)
 
 
 def _log_changes(spark: SparkSession, tables: HourlyTables, dates: list, source: str,

@@ -11,7 +11,7 @@ from dockflow.plans.inputs import Feeds
 from dockflow.sources.models import save_model_version
 from dockflow.sources.tables import read_hourly_table
 from dockflow.streaming.feeds import stream_flatten_feed
-from dockflow.streaming.hourly import HourlyTables, stream_station_hourly
+from dockflow.streaming.hourly import HourlyTables, process_batch, stream_station_hourly
 from dockflow.streaming.scoring import stream_score
 from tests.compare import assert_same_rows
 
@@ -136,3 +136,16 @@ def test_new_station_list_and_model_version_apply_to_all_dates(spark, small_dir,
     scored = spark.read.parquet(preds).select(
         "station_id", "station_name", "hour", "predicted_available_bikes").toPandas()
     assert_same_rows(scored, score_availability(hourly, second).toPandas())
+
+
+def test_hourly_batches_of_any_size_are_not_cached(spark, small_dir, tmp_out, monkeypatch):
+    feeds, tables = Feeds.read(spark, small_dir), HourlyTables(tmp_out)
+
+    def persist(*_):
+        raise AssertionError("a batch was cached")
+
+    monkeypatch.setattr(type(feeds.station_status), "persist", persist)
+    process_batch(spark, tables, feeds.snapshot(), "weather", feeds.weather_polls, 0)
+    process_batch(spark, tables, feeds.snapshot(), "status", feeds.station_status, 0)
+    process_batch(spark, tables, feeds.snapshot(), "status", feeds.station_status.limit(0), 1)
+    assert_same_rows(read_hourly_table(spark, tables.hourly).toPandas(), compute_station_hourly(spark, small_dir).toPandas())
